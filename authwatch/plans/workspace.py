@@ -1,0 +1,27 @@
+"""Where jobs put the tables and files they write.
+
+Jobs write under the shared folder the cluster names in
+``spark.checkpoint.dir``; a folder on one machine would be lost with its
+executor.  Each run takes a new sub-folder, so runs never clean up after each
+other.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder; fails when none is set."""
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not found:
+        raise RuntimeError("spark.checkpoint.dir is not set: name a folder that every executor can reach")
+    return found
+
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new, unused folder under the shared folder for one run of ``name``."""
+    return os.path.join(shared_dir(spark), "authwatch", f"{name}-{uuid.uuid4().hex}")

@@ -1,0 +1,15 @@
+"""Detection rules against their SQL statements and hand-built cases."""
+
+from __future__ import annotations
+
+import pytest
+
+from authwatch.expected_sql import expected_sql
+from authwatch.plans import jobs
+from tests.helpers import assert_same
+
+
+@pytest.mark.parametrize("name", ["bruteforce_alerts"])
+def test_matches_sql(spark, sf001, name):
+    n = assert_same(getattr(jobs, name)(spark, sf001), expected_sql(name), sf001)
+    assert n > 0
