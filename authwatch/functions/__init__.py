@@ -9,6 +9,7 @@ from authwatch.functions.expressions import (
     log_digest,
     lower_ip,
     minute_slice,
+    ntz_literal,
     strip_space,
     ts_text,
     whole_second,

@@ -6,7 +6,7 @@ session time zone, so results are the same in every session.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,12 @@ def interval(window: timedelta | int | float) -> Column:
     return F.expr(text)
 
 
+def ntz_literal(value: datetime | str) -> Column:
+    """A TIMESTAMP_NTZ literal, built from text so no time zone applies."""
+    text = value.isoformat(sep=" ") if isinstance(value, datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def ts_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a zone-less timestamp (fraction dropped)."""
     return F.substring(_col(ts).cast("string"), 1, 19)

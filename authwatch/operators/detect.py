@@ -23,7 +23,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authwatch.functions import clock, interval, lower_ip, minute_slice
+from authwatch.functions import clock, interval, lower_ip, minute_slice, ntz_literal
 from authwatch.operators.shared import logins_once, running_totals, sized_broadcast
 from authwatch.schemas import (
     BLACKLIST_REASON,
@@ -208,7 +208,7 @@ def auto_blacklist_from_logins(
 def recent_failures(logins: DataFrame, as_of: datetime, window: timedelta = TEN_MINUTES) -> DataFrame:
     """Failures dated at or after ``as_of - window``, with no upper bound,
     one row per log_id.  The filter reaches the Parquet scan."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - interval(window)
+    cutoff = ntz_literal(as_of) - interval(window)
     return logins_once(logins.filter((F.col("status") == "failure") & (F.col("event_time") >= cutoff)))
 
 
@@ -238,7 +238,7 @@ def scan_failed_logins(
         .agg(F.max("log_id").alias("log_id"), F.count("*").alias("n"))
         .filter(F.col("n") >= threshold)
     )
-    return _scan_rows(grouped, F.lit(as_of).cast("timestamp_ntz")).select(*ALERT_COLUMNS)
+    return _scan_rows(grouped, ntz_literal(as_of)).select(*ALERT_COLUMNS)
 
 
 def scheduled_scans(

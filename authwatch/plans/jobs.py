@@ -12,8 +12,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authwatch.operators import detect
-from authwatch.sources.tables import load
+from authwatch.operators import detect, integrity
+from authwatch.operators.shared import logins_once
+from authwatch.plans.workspace import fresh_dir
+from authwatch.sources import sinks
+from authwatch.sources.tables import load, read_table
 
 SCAN_CLOCK = datetime(2026, 3, 1, 0, 0, 0)
 
@@ -51,3 +54,101 @@ def recent_failures(spark: SparkSession, data_dir: str, as_of: datetime = SCAN_C
 def scheduled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure scan at every recorded scan time."""
     return detect.scheduled_scans(load(spark, data_dir, "scan_runs"), load(spark, data_dir, "logins"))
+
+
+# --- integrity ------------------------------------------------------------
+
+
+def with_log_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recomputed digest of every stored login."""
+    return integrity.with_log_hash(load(spark, data_dir, "logins"))
+
+
+def verify_log_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored digests checked against the recomputed ones."""
+    return integrity.verify_log_hash(load(spark, data_dir, "logins"))
+
+
+def tampered_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins edited after they were hashed."""
+    return integrity.tampered_logins(load(spark, data_dir, "logins"))
+
+
+def validate_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column rules of the stored logins."""
+    return integrity.validate_logins(load(spark, data_dir, "logins"))
+
+
+def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column rules of the accounts."""
+    return integrity.validate_users(load(spark, data_dir, "users"))
+
+
+def validate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column rules of the stored alerts."""
+    return integrity.validate_alerts(load(spark, data_dir, "alerts"))
+
+
+def validate_ip_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column rules of the blacklist."""
+    return integrity.validate_ip_blacklist(load(spark, data_dir, "ip_blacklist"))
+
+
+def validate_login_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage rules checked on the raw feed."""
+    return integrity.validate_login_feed(load(spark, data_dir, "login_feed"))
+
+
+def validate_user_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column rules checked on the sign-up requests."""
+    return integrity.validate_user_signups(load(spark, data_dir, "user_signups"))
+
+
+def duplicate_log_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login ids stored more than once."""
+    return integrity.duplicate_log_ids(load(spark, data_dir, "logins"))
+
+
+def duplicate_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts sharing a name under the case- and accent-blind comparison."""
+    return integrity.duplicate_usernames(load(spark, data_dir, "users"))
+
+
+def duplicate_blacklist_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses listed more than once."""
+    return integrity.duplicate_blacklist_ips(load(spark, data_dir, "ip_blacklist"))
+
+
+def orphan_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins of users that no longer exist."""
+    return integrity.orphan_logins(load(spark, data_dir, "logins"), load(spark, data_dir, "users"))
+
+
+def orphan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts pointing at missing logins."""
+    return integrity.orphan_alerts(load(spark, data_dir, "alerts"), load(spark, data_dir, "logins"))
+
+
+# --- storage --------------------------------------------------------------
+
+
+def dedupe_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the logins with repeated loads removed; return the written table."""
+    target = fresh_dir(spark, "dedupe_logins")
+    sinks.write_parquet(integrity.dedupe_logins(load(spark, data_dir, "logins")), target)
+    return read_table(spark, "logins", target)
+
+
+def store_logins_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history partitioned by event date; return the written table."""
+    target = fresh_dir(spark, "logins_by_day")
+    sinks.store_logins_by_day(logins_once(load(spark, data_dir, "logins")), target)
+    return sinks.read_logins_by_day(spark, target)
+
+
+def export_logins_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the logins (one record per log_id) as CSV; return the records
+    read back."""
+    target = fresh_dir(spark, "logins_csv")
+    sinks.export_logins_csv(logins_once(load(spark, data_dir, "logins")), target)
+    return sinks.read_logins_csv(spark, target)
