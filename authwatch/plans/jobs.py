@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authwatch.operators import detect, integrity
+from authwatch.operators import detect, heavy_hitters, integrity, reports
 from authwatch.operators.shared import logins_once
 from authwatch.plans.workspace import fresh_dir
 from authwatch.sources import sinks
@@ -152,3 +152,75 @@ def export_logins_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     target = fresh_dir(spark, "logins_csv")
     sinks.export_logins_csv(logins_once(load(spark, data_dir, "logins")), target)
     return sinks.read_logins_csv(spark, target)
+
+
+# --- reports --------------------------------------------------------------
+
+
+def security_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins with user names and alerts, newest first."""
+    return reports.security_overview(
+        load(spark, data_dir, "logins"), load(spark, data_dir, "alerts"), load(spark, data_dir, "users")
+    )
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline counts of logins, alerts and users."""
+    return reports.table_counts(
+        load(spark, data_dir, "logins"), load(spark, data_dir, "alerts"), load(spark, data_dir, "users")
+    )
+
+
+def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day login figures."""
+    return reports.daily_stats(load(spark, data_dir, "logins"))
+
+
+def security_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The console summary."""
+    return reports.security_summary(load(spark, data_dir, "logins"), load(spark, data_dir, "alerts"))
+
+
+def fail_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling ten-minute login counts per user."""
+    return reports.fail_trend(load(spark, data_dir, "logins"))
+
+
+def fail_spike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frame size and failure share over each user's last 51 logins."""
+    return reports.fail_spike(load(spark, data_dir, "logins"))
+
+
+def top_risky_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user with the most failures."""
+    return reports.top_risky_users(load(spark, data_dir, "logins"))
+
+
+def top_bad_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address with the most failures."""
+    return reports.top_bad_ips(load(spark, data_dir, "logins"))
+
+
+def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten newest alerts."""
+    return reports.recent_alerts(load(spark, data_dir, "alerts"))
+
+
+def list_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All blacklist entries."""
+    return reports.list_blacklist(load(spark, data_dir, "ip_blacklist"))
+
+
+def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable pick of one account."""
+    return reports.sample_users(load(spark, data_dir, "users"))
+
+
+def approx_top_bad_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top ten addresses by failures."""
+    return heavy_hitters.approx_top_bad_ips(load(spark, data_dir, "logins"))
+
+
+def approx_top_risky_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top ten users by failures."""
+    return heavy_hitters.approx_top_risky_users(load(spark, data_dir, "logins"))
