@@ -81,7 +81,7 @@ def _window_counts(
     return counted.filter(F.col("_kind") == 0).select(*cols, "hits")
 
 
-def _brute_force_rows(arrivals: DataFrame) -> DataFrame:
+def brute_force_rows(arrivals: DataFrame) -> DataFrame:
     return arrivals.select(
         "*",
         F.lit(BRUTE_FORCE_TYPE).alias("alert_type"),
@@ -116,7 +116,7 @@ def bruteforce_events(
     )
     hits = failure_hits(failures, window, slice_minutes)
     alerting = hits.filter(F.col("hits") >= threshold).withColumn("created_at", F.col("_clock"))
-    return _brute_force_rows(alerting).drop("_clock", "hits")
+    return brute_force_rows(alerting).drop("_clock", "hits")
 
 
 def bruteforce_alerts(

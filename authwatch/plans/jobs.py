@@ -12,11 +12,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authwatch.operators import detect, heavy_hitters, integrity, reports
+from authwatch.operators import blacklist, detect, heavy_hitters, ingest, integrity, reports
 from authwatch.operators.shared import logins_once
+from authwatch.plans import cascade
+from authwatch.plans.store import TableStore
 from authwatch.plans.workspace import fresh_dir
 from authwatch.sources import sinks
-from authwatch.sources.tables import load, read_table
+from authwatch.sources.tables import load, read_table, table_path
 
 SCAN_CLOCK = datetime(2026, 3, 1, 0, 0, 0)
 
@@ -224,3 +226,98 @@ def approx_top_bad_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_risky_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top ten users by failures."""
     return heavy_hitters.approx_top_risky_users(load(spark, data_dir, "logins"))
+
+
+# --- ingest, appends and blacklist ---------------------------------------
+
+
+def _store(spark: SparkSession, data_dir: str, name: str) -> TableStore:
+    """A new store whose bases are the tables of ``data_dir``."""
+    bases = {t: table_path(data_dir, t) for t in ("users", "logins", "alerts", "ip_blacklist")}
+    return TableStore(spark, fresh_dir(spark, name), bases)
+
+
+def assign_log_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feed rows numbered in ingest order after the stored log ids."""
+    return ingest.assign_log_ids(load(spark, data_dir, "login_feed"), load(spark, data_dir, "logins"))
+
+
+def quarantine_login_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the refused feed rows to a quarantine table; return it."""
+    store = _store(spark, data_dir, "quarantine")
+    store.write("quarantine", "feed", ingest.quarantine_login_feed(
+        load(spark, data_dir, "login_feed"), load(spark, data_dir, "users")))
+    return store.read("quarantine")
+
+
+def ingest_login_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the accepted feed rows to logins and quarantine the rest;
+    return the appended rows."""
+    store = _store(spark, data_dir, "ingest")
+    feed, users = load(spark, data_dir, "login_feed"), load(spark, data_dir, "users")
+    store.write("logins", "feed", ingest.ingest_login_feed(feed, store.read("logins"), users))
+    store.write("quarantine", "feed", ingest.quarantine_login_feed(feed, users))
+    return store.read_batch("logins", "feed")
+
+
+def append_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the accepted feed rows to logins; return the whole table."""
+    store = _store(spark, data_dir, "append_logins")
+    feed, users = load(spark, data_dir, "login_feed"), load(spark, data_dir, "users")
+    store.write("logins", "feed", ingest.ingest_login_feed(feed, store.read("logins"), users))
+    return logins_once(store.read("logins"))
+
+
+def append_alerts(spark: SparkSession, data_dir: str, as_of: datetime = SCAN_CLOCK) -> DataFrame:
+    """Append brute-force alerts over the history (offered without a
+    creation time) to the stored alerts; return the whole table."""
+    store = _store(spark, data_dir, "append_alerts")
+    offered = detect.bruteforce_alerts(load(spark, data_dir, "logins")).select(
+        "log_id", "alert_type", "severity", "description"
+    )
+    merged = ingest.append_alerts(store.read("alerts"), offered, as_of)
+    store.write("alerts", "new", merged.join(load(spark, data_dir, "alerts").select("alert_id"), "alert_id", "left_anti"))
+    return store.read("alerts")
+
+
+def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create accounts for the sign-ups whose name is free."""
+    users, signups = load(spark, data_dir, "users"), load(spark, data_dir, "user_signups")
+    return ingest.register_users(users, signups)
+
+
+def merge_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the addresses listed from the history into the blacklist;
+    write and return the whole blacklist."""
+    store = _store(spark, data_dir, "merge_blacklist")
+    stored = store.read("ip_blacklist")
+    candidates = detect.auto_blacklist_from_logins(load(spark, data_dir, "logins"))
+    store.write("ip_blacklist", "merge", blacklist.blacklist_additions(stored, candidates))
+    return store.read("ip_blacklist")
+
+
+def match_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins flagged when their address is blacklisted."""
+    return blacklist.match_blacklist(load(spark, data_dir, "logins"), load(spark, data_dir, "ip_blacklist"))
+
+
+def listed_ip_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins from blacklisted addresses."""
+    return blacklist.listed_ip_logins(load(spark, data_dir, "logins"), load(spark, data_dir, "ip_blacklist"))
+
+
+def alert_source_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts with the address of their login."""
+    return blacklist.alert_source_ips(load(spark, data_dir, "alerts"), load(spark, data_dir, "logins"))
+
+
+def detect_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole cascade on the feed as one batch; return its alerts."""
+    store = _store(spark, data_dir, "cascade")
+    return cascade.run_batch(store, "feed", load(spark, data_dir, "login_feed"))
+
+
+def replay_detection_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cascade one ingest day at a time; return all its alerts."""
+    store = _store(spark, data_dir, "replay")
+    return cascade.replay_detection_batches(store, load(spark, data_dir, "login_feed"))

@@ -5,6 +5,7 @@ BIGINT and range-checked by the validators in ``operators.integrity``.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     ByteType,
     LongType,
     StringType,
@@ -81,6 +82,21 @@ SCAN_RUNS = _struct(
     ("as_of", TimestampNTZType()),
 )
 
+QUARANTINE = StructType([*LOGIN_FEED.fields, StructField("reasons", ArrayType(StringType()), True)])
+
+CASCADE_ALERTS = _struct(
+    ("user_id", LongType()),
+    ("ip_address", StringType()),
+    ("event_time", TimestampNTZType()),
+    ("ingest_time", TimestampNTZType()),
+    ("log_id", LongType()),
+    ("alert_type", StringType()),
+    ("severity", StringType()),
+    ("description", StringType()),
+    ("created_at", TimestampNTZType()),
+    ("alert_id", LongType()),
+)
+
 TABLES = {
     "users": USERS,
     "logins": LOGINS,
@@ -90,6 +106,8 @@ TABLES = {
     "user_signups": USER_SIGNUPS,
     "key_requests": KEY_REQUESTS,
     "scan_runs": SCAN_RUNS,
+    "quarantine": QUARANTINE,
+    "cascade_alerts": CASCADE_ALERTS,
 }
 
 # Largest values of the unsigned key columns.
