@@ -84,25 +84,32 @@ def feed_alerts(
     )
 
 
+def alert_events(alerts: DataFrame, logins: DataFrame) -> DataFrame:
+    """Stored alerts that count for blacklisting as ``alert_id, created_at,
+    ip_key``."""
+    return detect.alert_addresses(alerts, logins)
+
+
 def new_listings(
-    stored_alerts: DataFrame,
-    logins: DataFrame,
+    history: DataFrame,
     new_alerts: DataFrame,
     threshold: int = 3,
     window: timedelta = detect.THIRTY_MINUTES,
 ) -> DataFrame:
     """Addresses that reach ``threshold`` brute-force alerts within
-    ``window`` when a new alert arrives, stored alerts counting.
+    ``window`` when a new alert arrives, earlier alerts counting.
 
-    ``new_alerts`` carries ``alert_id, created_at, ip_address``."""
+    ``history`` carries ``alert_id, created_at, ip_key`` (see
+    ``alert_events``); ``new_alerts`` carries ``alert_id, created_at,
+    ip_address``.  The history is cut to the look-back of the new alerts."""
     new_alerts = new_alerts.select("alert_id", "created_at", "ip_address")
     start = new_alerts.agg(F.min("created_at")).first()[0]
-    fresh = new_alerts.select("alert_id", "created_at", lower_ip().alias("ip_key")).withColumn("_new", F.lit(True))
     if start is None:
         return _empty(new_alerts, IP_BLACKLIST, ["ip_address", "reason", "date_added"])
+    fresh = new_alerts.select("alert_id", "created_at", lower_ip().alias("ip_key")).withColumn("_new", F.lit(True))
     cutoff = ntz_literal(start) - interval(window)
-    recent = stored_alerts.filter(F.col("created_at") >= cutoff)
-    old = detect.alert_addresses(recent, logins).withColumn("_new", F.lit(False))
+    old = history.filter(F.col("created_at") >= cutoff).select(
+        "alert_id", "created_at", "ip_key").withColumn("_new", F.lit(False))
     hits = detect._window_counts(
         old.unionByName(fresh), "ip_key", "created_at", "created_at", "alert_id", window, detect.SLICE_MINUTES
     )
@@ -127,7 +134,8 @@ def detect_cascade(
     accepted = ingest_login_feed(feed, logins, users, first_log_id)
     quarantined = quarantine_login_feed(feed, users)
     raised = number_alerts(feed_alerts(accepted, logins), alerts)
-    listings = new_listings(alerts, logins.unionByName(accepted), raised)
+    history = alert_events(alerts, logins.unionByName(accepted))
+    listings = new_listings(history, raised)
     return CascadeResult(
         accepted=accepted,
         quarantined=quarantined,
@@ -143,27 +151,35 @@ def number_alerts(raised: DataFrame, alerts: DataFrame) -> DataFrame:
     return assign_ids(raised, "alert_id", ["created_at", "log_id"], max_id(alerts, "alert_id"))
 
 
-def run_batch(store: TableStore, batch: str, feed: DataFrame) -> DataFrame:
-    """Run the cascade for one batch and persist it under ``batch``: logins,
-    quarantine, the raised alerts, alerts and blacklist additions, then the
-    finished marker.  Each stage reads back what the previous one wrote, so
-    later stages never recompute earlier ones.  A rerun ignores and replaces
-    the batch's own earlier output.  Returns the batch's alerts."""
+def run_batch(
+    store: TableStore, batch: str, feed: DataFrame, alerting: bool = True, listing: bool = True
+) -> DataFrame:
+    """Run the cascade for one batch and persist it under ``batch``: logins
+    and quarantine, then (with ``alerting``) the raised alerts and alerts,
+    then (with ``listing``) blacklist additions, then the finished marker.
+
+    Each stage reads back what the previous one wrote, so later stages never
+    recompute earlier ones.  A rerun ignores and replaces the batch's own
+    earlier output.  Returns the batch's alerts (empty without alerting)."""
     logins = store.read("logins", exclude=batch)
     alerts = store.read("alerts", exclude=batch)
-    blacklist = store.read("ip_blacklist", exclude=batch)
     users = store.read("users")
 
     store.write("logins", batch, ingest_login_feed(feed, logins, users))
     store.write("quarantine", batch, quarantine_login_feed(feed, users))
     accepted = store.read_batch("logins", batch)
+    if not alerting:
+        store.finish(batch)
+        return _empty(accepted, CASCADE_ALERTS, CASCADE_COLUMNS)
 
     store.write("cascade_alerts", batch, number_alerts(feed_alerts(accepted, logins), alerts))
     raised = store.read_batch("cascade_alerts", batch)
     store.write("alerts", batch, raised)
 
-    listings = new_listings(alerts, logins.unionByName(accepted), raised)
-    store.write("ip_blacklist", batch, blacklist_additions(blacklist, listings))
+    if listing:
+        blacklist = store.read("ip_blacklist", exclude=batch)
+        history = alert_events(alerts, logins.unionByName(accepted))
+        store.write("ip_blacklist", batch, blacklist_additions(blacklist, new_listings(history, raised)))
     store.finish(batch)
     return raised.select(*CASCADE_COLUMNS)
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from authwatch.operators import blacklist, detect, heavy_hitters, ingest, integrity, reports
 from authwatch.operators.shared import logins_once
@@ -18,7 +20,8 @@ from authwatch.plans import cascade
 from authwatch.plans.store import TableStore
 from authwatch.plans.workspace import fresh_dir
 from authwatch.sources import sinks
-from authwatch.sources.tables import load, read_table, table_path
+from authwatch.sources.tables import load, read_table, stream_path, table_path
+from authwatch.streaming import jobs as streams
 
 SCAN_CLOCK = datetime(2026, 3, 1, 0, 0, 0)
 
@@ -321,3 +324,67 @@ def replay_detection_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cascade one ingest day at a time; return all its alerts."""
     store = _store(spark, data_dir, "replay")
     return cascade.replay_detection_batches(store, load(spark, data_dir, "login_feed"))
+
+
+# --- streaming ------------------------------------------------------------
+
+
+def _run(*queries_: StreamingQuery) -> None:
+    for q in queries_:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def stream_ingest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed as a stream (to completion); return the appended rows."""
+    store = _store(spark, data_dir, "stream_ingest")
+    _run(streams.start_ingest(spark, stream_path(data_dir, "login_feed"), store,
+                              fresh_dir(spark, "ckpt-ingest"), available_now=True))
+    return store.read_written("logins")
+
+
+def stream_bruteforce_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise alerts as the feed streams in; return every alert emitted."""
+    store = _store(spark, data_dir, "stream_alerts")
+    _run(streams.start_ingest(spark, stream_path(data_dir, "login_feed"), store,
+                              fresh_dir(spark, "ckpt-alerts"), available_now=True, alerting=True))
+    return store.read_written("cascade_alerts").select(*cascade.CASCADE_COLUMNS)
+
+
+def stream_auto_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream alerts from the feed, then list addresses from the alert
+    stream; return the listings."""
+    store = _store(spark, data_dir, "stream_blacklist")
+    _run(streams.start_ingest(spark, stream_path(data_dir, "login_feed"), store,
+                              fresh_dir(spark, "ckpt-alerts"), available_now=True, alerting=True))
+    _run(streams.start_auto_blacklist(spark, store, fresh_dir(spark, "ckpt-listings"), available_now=True))
+    return store.read_written("stream_listings")
+
+
+def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the console summary from the login and alert streams; return the
+    final row."""
+    store = _store(spark, data_dir, "stream_summary")
+    _run(*streams.start_summary(
+        spark, stream_path(data_dir, "logins"), stream_path(data_dir, "alerts"), store,
+        (fresh_dir(spark, "ckpt-summary-logins"), fresh_dir(spark, "ckpt-summary-alerts")), available_now=True))
+    return streams.summary_from_store(store)
+
+
+def stream_blacklist_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag streamed feed rows from listed addresses; return the sink."""
+    out = fresh_dir(spark, "stream_match")
+    _run(streams.start_blacklist_match(
+        spark, stream_path(data_dir, "login_feed"), load(spark, data_dir, "users"),
+        load(spark, data_dir, "ip_blacklist"), out, fresh_dir(spark, "ckpt-match"), available_now=True))
+    return spark.read.schema(streams.MATCH_SCHEMA).parquet(out)
+
+
+def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep per-day figures from the login stream; return the final table."""
+    store = _store(spark, data_dir, "stream_daily")
+    _run(streams.start_daily_stats(spark, stream_path(data_dir, "logins"), store,
+                                   fresh_dir(spark, "ckpt-daily"), available_now=True))
+    return spark.read.schema(streams.DAILY_SCHEMA).parquet(store.table_path("daily_stats")).orderBy(
+        F.col("day").desc())

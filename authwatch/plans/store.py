@@ -66,6 +66,20 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
+    def table_path(self, table: str) -> str:
+        return os.path.join(self.root, table)
+
+    def read_written(self, table: str) -> DataFrame:
+        """Only the batches written to ``table``, without its base."""
+        return TableStore(self.spark, self.root, {}, self.schemas).read(table)
+
+    def read_base(self, table: str) -> DataFrame:
+        """Only the read-only base of ``table`` (empty when it has none)."""
+        schema = self.schemas[table]
+        if table in self.bases:
+            return self.spark.read.schema(schema).parquet(self.bases[table])
+        return self.spark.createDataFrame([], schema)
+
     def read_batch(self, table: str, batch: str) -> DataFrame:
         schema = self.schemas[table]
         return self.spark.read.schema(schema).parquet(self.batch_path(table, batch))

@@ -97,6 +97,28 @@ CASCADE_ALERTS = _struct(
     ("alert_id", LongType()),
 )
 
+SEEN_ALERTS = _struct(
+    ("alert_id", LongType()),
+    ("log_id", LongType()),
+    ("created_at", TimestampNTZType()),
+    ("ip_address", StringType()),
+)
+
+SUMMARY_LOGINS = _struct(
+    ("user_id", LongType()),
+    ("ip_address", StringType()),
+    ("logins", LongType()),
+    ("failures", LongType()),
+)
+
+SUMMARY_ALERTS = _struct(("alerts", LongType()))
+
+STREAM_LISTINGS = _struct(
+    ("ip_address", StringType()),
+    ("reason", StringType()),
+    ("date_added", TimestampNTZType()),
+)
+
 TABLES = {
     "users": USERS,
     "logins": LOGINS,
@@ -108,6 +130,10 @@ TABLES = {
     "scan_runs": SCAN_RUNS,
     "quarantine": QUARANTINE,
     "cascade_alerts": CASCADE_ALERTS,
+    "seen_alerts": SEEN_ALERTS,
+    "stream_listings": STREAM_LISTINGS,
+    "summary_logins": SUMMARY_LOGINS,
+    "summary_alerts": SUMMARY_ALERTS,
 }
 
 # Largest values of the unsigned key columns.

@@ -25,6 +25,12 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path to stream table ``name`` from: an exact-name glob, which Spark's
+    file stream source accepts whether the table is one file or a folder."""
+    return os.path.join(root, "{" + f"{name}.parquet" + "}")
+
+
 def _problems(found: StructType, declared: StructType) -> list[str]:
     have = {f.name: f.dataType for f in found.fields}
     out = []
