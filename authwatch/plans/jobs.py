@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from authwatch.operators import blacklist, detect, heavy_hitters, ingest, integrity, reports
+from authwatch.operators import blacklist, detect, heavy_hitters, ingest, integrity, maintenance, reports
 from authwatch.operators.shared import logins_once
 from authwatch.plans import cascade
 from authwatch.plans.store import TableStore
@@ -388,3 +388,77 @@ def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                    fresh_dir(spark, "ckpt-daily"), available_now=True))
     return spark.read.schema(streams.DAILY_SCHEMA).parquet(store.table_path("daily_stats")).orderBy(
         F.col("day").desc())
+
+
+# --- key maintenance ------------------------------------------------------
+
+
+def _maintenance_inputs(spark: SparkSession, data_dir: str):
+    return (load(spark, data_dir, "key_requests"), load(spark, data_dir, "users"),
+            load(spark, data_dir, "logins"), load(spark, data_dir, "alerts"))
+
+
+def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the delete requests: write users, logins and alerts without
+    the removed rows and the refused deletes; return the removed rows."""
+    requests, users, logins, alerts = _maintenance_inputs(spark, data_dir)
+    store = TableStore(spark, fresh_dir(spark, "deletes"))
+    kept_users, kept_logins, kept_alerts = maintenance.apply_deletes(requests, users, logins, alerts)
+    store.write("users", "deletes", kept_users)
+    store.write("logins", "deletes", kept_logins)
+    store.write("alerts", "deletes", kept_alerts)
+    store.write("refused_deletes", "deletes", maintenance.refused_user_deletes(requests, users, logins))
+    return maintenance.cascade_delete(requests, users, logins, alerts)
+
+
+def refused_user_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete-user requests refused because the user still has logins."""
+    requests, users, logins, _ = _maintenance_inputs(spark, data_dir)
+    return maintenance.refused_user_deletes(requests, users, logins)
+
+
+def cascade_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the re-key requests: write the re-keyed tables and the
+    skipped requests; return every login's keys before and after."""
+    requests, users, logins, alerts = _maintenance_inputs(spark, data_dir)
+    store = TableStore(spark, fresh_dir(spark, "rekeys"))
+    new_users, new_logins, new_alerts = maintenance.apply_rekeys(requests, users, logins, alerts)
+    store.write("users", "rekeys", new_users)
+    store.write("logins", "rekeys", new_logins)
+    store.write("alerts", "rekeys", new_alerts)
+    store.write("skipped_rekeys", "rekeys", maintenance.rekey_collisions(requests, users, logins))
+    return maintenance.cascade_rekey(requests, users, logins)
+
+
+def rekey_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-key requests that change nothing, with the reason."""
+    requests, users, logins, _ = _maintenance_inputs(spark, data_dir)
+    return maintenance.rekey_collisions(requests, users, logins)
+
+
+# --- typed scans ----------------------------------------------------------
+
+
+def load_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed scan of the sign-in history; fails on a file of another shape."""
+    return load(spark, data_dir, "logins", check=True)
+
+
+def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed scan of the accounts."""
+    return load(spark, data_dir, "users", check=True)
+
+
+def load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed scan of the stored alerts."""
+    return load(spark, data_dir, "alerts", check=True)
+
+
+def load_ip_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed scan of the blacklist."""
+    return load(spark, data_dir, "ip_blacklist", check=True)
+
+
+def load_login_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed scan of the raw feed."""
+    return load(spark, data_dir, "login_feed", check=True)

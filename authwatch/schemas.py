@@ -119,6 +119,18 @@ STREAM_LISTINGS = _struct(
     ("date_added", TimestampNTZType()),
 )
 
+REFUSED_DELETES = _struct(
+    ("request_id", LongType()),
+    ("user_id", LongType()),
+    ("remaining_logins", LongType()),
+)
+
+SKIPPED_REKEYS = _struct(
+    ("request_id", LongType()),
+    ("action", StringType()),
+    ("reason", StringType()),
+)
+
 TABLES = {
     "users": USERS,
     "logins": LOGINS,
@@ -134,6 +146,8 @@ TABLES = {
     "stream_listings": STREAM_LISTINGS,
     "summary_logins": SUMMARY_LOGINS,
     "summary_alerts": SUMMARY_ALERTS,
+    "refused_deletes": REFUSED_DELETES,
+    "skipped_rekeys": SKIPPED_REKEYS,
 }
 
 # Largest values of the unsigned key columns.
