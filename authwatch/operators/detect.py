@@ -52,6 +52,9 @@ def _window_counts(
     """Count, at each row's arrival, rows of its key that arrived no later
     (in ``(arrive, seq)`` order) and whose ``expire_from`` is at least the
     arrival time minus ``window``.  Returns the rows with a ``hits`` column.
+
+    Rows sharing ``seq`` are copies of one row and count once; they are
+    removed inside the exchange that the running total needs anyway.
     """
     w = interval(window)
     live = (F.col(expire_from) + w) >= F.col(arrive)
@@ -77,6 +80,7 @@ def _window_counts(
         order=["_t", "_kind", seq],
         slice_col="_slice",
         totals={"hits": F.col("_delta")},
+        distinct_on=["_kind", seq],
     )
     return counted.filter(F.col("_kind") == 0).select(*cols, "hits")
 
@@ -111,7 +115,6 @@ def bruteforce_events(
     failures = (
         logins.filter(F.col("status") == "failure")
         .select("log_id", "user_id", "event_time", "ip_address", "ingest_time")
-        .transform(logins_once)
         .withColumn("_clock", clock())
     )
     hits = failure_hits(failures, window, slice_minutes)

@@ -49,6 +49,7 @@ def running_totals(
     order: Sequence[Column | str],
     slice_col: str,
     totals: Mapping[str, Column],
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """Inclusive running sums per key, in ``order``, split by ``slice_col``.
 
@@ -61,12 +62,20 @@ def running_totals(
     from a window over the small per-slice table.  The offsets are joined back
     on (key, slice).  The result equals the one-window running sum exactly.
 
+    With ``distinct_on``, rows equal on (key, slice, *distinct_on) count
+    once; the dedupe runs inside the same exchange, so copies of a row cost no
+    extra shuffle.  Rows with NULL keys are kept (they form their own key).
+
     Adds one column per entry of ``totals``.
     """
     keys = list(keys)
     part = [*keys, slice_col]
     names = list(totals)
-    vals = df.select("*", *[totals[n].alias(f"_v_{n}") for n in names]).repartition(*part)
+    base = df.select("*", *[totals[n].alias(f"_v_{n}") for n in names])
+    vals = base.repartition(*part)
+    if distinct_on:
+        vals = vals.dropDuplicates([*part, *distinct_on])
+        base = base.dropDuplicates([*part, *distinct_on])
 
     w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -75,7 +84,9 @@ def running_totals(
         *df.columns,
         *[F.sum(f"_v_{n}").over(w_local).alias(f"_l_{n}") for n in names],
     )
-    per_slice = vals.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in names])
+    # Slice totals aggregate the unshuffled rows, so map-side partial
+    # aggregation shrinks this branch to one row per (key, slice) per task.
+    per_slice = base.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in names])
     w_prev = (
         Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     ).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -83,7 +94,8 @@ def running_totals(
         *part,
         *[F.coalesce(F.sum(f"_s_{n}").over(w_prev), F.lit(0)).alias(f"_o_{n}") for n in names],
     )
-    joined = local.join(offsets, part, "inner")
+    renamed = offsets.select(*[F.col(c).alias(f"_k_{c}") for c in part], *[f"_o_{n}" for n in names])
+    joined = local.join(renamed, [local[c].eqNullSafe(renamed[f"_k_{c}"]) for c in part], "inner")
     return joined.select(
         *df.columns,
         *[(F.col(f"_l_{n}") + F.col(f"_o_{n}")).cast("long").alias(n) for n in names],

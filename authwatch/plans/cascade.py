@@ -27,7 +27,6 @@ from authwatch.operators import detect
 from authwatch.operators.blacklist import blacklist_additions
 from authwatch.operators.ids import assign_ids, max_id
 from authwatch.operators.ingest import ALERT_COLUMNS, ingest_login_feed, quarantine_login_feed
-from authwatch.operators.shared import logins_once
 from authwatch.plans.store import TableStore
 from authwatch.schemas import CASCADE_ALERTS, IP_BLACKLIST
 
@@ -73,7 +72,6 @@ def feed_alerts(
     old = (
         logins.filter((F.col("status") == "failure") & (F.col("event_time") >= cutoff))
         .select("log_id", "user_id", "event_time", "ip_address", "ingest_time")
-        .transform(logins_once)
         .withColumn("_clock", clock())
         .withColumn("_new", F.lit(False))
     )
