@@ -43,8 +43,19 @@ def merge_blacklist(blacklist: DataFrame, candidates: DataFrame) -> DataFrame:
     return blacklist.select(*BLACKLIST_COLUMNS).unionByName(blacklist_additions(blacklist, candidates))
 
 
-def match_blacklist(logins: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Every login (once per log_id) with ``is_blacklisted``."""
+def match_blacklist(logins: DataFrame, blacklist: DataFrame, how: str = "flag") -> DataFrame:
+    """Logins (once per log_id) checked against the blacklist.
+
+    ``how='flag'`` returns ``log_id, user_id, event_time, ip_address,
+    status, is_blacklisted`` for every login; ``'keep'`` returns the whole
+    rows of logins from listed addresses, ``'drop'`` those of all others.
+    """
+    if how == "keep":
+        return listed_ip_logins(logins, blacklist)
+    if how == "drop":
+        return logins_once(logins).join(listed_keys(blacklist), lower_ip() == F.col("_listed"), "left_anti")
+    if how != "flag":
+        raise ValueError(f"how must be flag, keep or drop, not {how!r}")
     once = logins_once(logins).select("log_id", "user_id", "event_time", "ip_address", "status")
     flagged = once.join(listed_keys(blacklist), lower_ip() == F.col("_listed"), "left")
     return flagged.select(

@@ -186,6 +186,22 @@ def validate_user_signups(signups: DataFrame) -> DataFrame:
     )
 
 
+def validate_rows(df: DataFrame, table: str) -> DataFrame:
+    """The column rules of ``table`` (``logins``, ``users``, ``alerts``,
+    ``ip_blacklist``, ``login_feed`` or ``user_signups``) for ``df``."""
+    validators = {
+        "logins": validate_logins,
+        "users": validate_users,
+        "alerts": validate_alerts,
+        "ip_blacklist": validate_ip_blacklist,
+        "login_feed": validate_login_feed,
+        "user_signups": validate_user_signups,
+    }
+    if table not in validators:
+        raise ValueError(f"no column rules for table {table!r}")
+    return validators[table](df)
+
+
 # --- keys and references --------------------------------------------------
 
 
@@ -219,6 +235,14 @@ def duplicate_usernames(users: DataFrame) -> DataFrame:
     return keyed.join(groups, "_name").select("user_id", "username", "n")
 
 
+def orphan_rows(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
+    """Rows of ``child`` whose non-NULL ``key`` matches no ``parent`` row; a
+    NULL reference is legal and never an orphan."""
+    parent_key = parent_key or key
+    keys = parent.select(F.col(parent_key).alias(key))
+    return child.filter(F.col(key).isNotNull()).join(keys, key, "left_anti")
+
+
 def orphan_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
     """``log_id, user_id`` of logins whose user is not in users."""
     once = once_per_log(logins.select("log_id", "user_id"), ["user_id"])

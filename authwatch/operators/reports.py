@@ -195,3 +195,18 @@ def sample_users(users: DataFrame, k: int = 1, seed: int = 0) -> DataFrame:
     of ``seed:user_id``, ties by user_id."""
     key = F.md5(F.concat(F.lit(f"{seed}:"), F.col("user_id").cast("string")))
     return users.orderBy(key.asc(), F.col("user_id").asc()).limit(k).select("user_id", "username")
+
+
+def register_views(logins: DataFrame, alerts: DataFrame, users: DataFrame) -> list[str]:
+    """Register the four overview views as temporary views for SQL users:
+    ``vw_security_overview``, ``vw_fail_trend``, ``vw_fail_spike`` and
+    ``vw_daily_stats``.  Returns their names."""
+    views = {
+        "vw_security_overview": security_overview(logins, alerts, users),
+        "vw_fail_trend": fail_trend(logins),
+        "vw_fail_spike": fail_spike(logins),
+        "vw_daily_stats": daily_stats(logins),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

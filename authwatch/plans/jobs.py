@@ -47,8 +47,18 @@ def auto_blacklist_from_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_failed_logins(spark: SparkSession, data_dir: str, as_of: datetime = SCAN_CLOCK) -> DataFrame:
-    """The manual failure scan at ``as_of``."""
-    return detect.scan_failed_logins(load(spark, data_dir, "logins"), as_of)
+    """The manual failure scan at ``as_of``: append its alerts to alerts
+    and return the scan rows."""
+    found = detect.scan_failed_logins(load(spark, data_dir, "logins"), as_of)
+    _append_scan_alerts(spark, data_dir, "scan", found, as_of)
+    return found
+
+
+def _append_scan_alerts(spark: SparkSession, data_dir: str, name: str, found: DataFrame, as_of: datetime) -> None:
+    store = _store(spark, data_dir, name)
+    stored = store.read("alerts")
+    merged = ingest.append_alerts(stored, found.select(*detect.ALERT_COLUMNS[:-1], "created_at").drop("user_id"), as_of)
+    store.write("alerts", name, merged.join(stored.select("alert_id"), "alert_id", "left_anti"))
 
 
 def recent_failures(spark: SparkSession, data_dir: str, as_of: datetime = SCAN_CLOCK) -> DataFrame:
@@ -57,8 +67,11 @@ def recent_failures(spark: SparkSession, data_dir: str, as_of: datetime = SCAN_C
 
 
 def scheduled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failure scan at every recorded scan time."""
-    return detect.scheduled_scans(load(spark, data_dir, "scan_runs"), load(spark, data_dir, "logins"))
+    """The failure scan at every recorded scan time: append its alerts to
+    alerts and return the scan rows."""
+    found = detect.scheduled_scans(load(spark, data_dir, "scan_runs"), load(spark, data_dir, "logins"))
+    _append_scan_alerts(spark, data_dir, "scheduled_scans", found, SCAN_CLOCK)
+    return found
 
 
 # --- integrity ------------------------------------------------------------
@@ -284,9 +297,16 @@ def append_alerts(spark: SparkSession, data_dir: str, as_of: datetime = SCAN_CLO
 
 
 def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create accounts for the sign-ups whose name is free."""
-    users, signups = load(spark, data_dir, "users"), load(spark, data_dir, "user_signups")
-    return ingest.register_users(users, signups)
+    """Create accounts for the sign-ups whose name is free: append them to
+    users, write the refused requests with their reason, and return the
+    accepted requests with their new ids."""
+    store = _store(spark, data_dir, "register_users")
+    users, signups = store.read("users"), load(spark, data_dir, "user_signups")
+    store.write("signups_accepted", "signups", ingest.register_users(users, signups))
+    accepted = store.read_batch("signups_accepted", "signups")
+    store.write("users", "signups", accepted)
+    store.write("signups_refused", "signups", ingest.refused_signups(users, signups))
+    return accepted
 
 
 def merge_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:

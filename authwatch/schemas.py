@@ -131,6 +131,19 @@ SKIPPED_REKEYS = _struct(
     ("reason", StringType()),
 )
 
+SIGNUPS_ACCEPTED = _struct(
+    ("signup_id", LongType()),
+    ("user_id", LongType()),
+    ("username", StringType()),
+    ("password_hash", StringType()),
+)
+
+SIGNUPS_REFUSED = _struct(
+    ("signup_id", LongType()),
+    ("username", StringType()),
+    ("reason", StringType()),
+)
+
 TABLES = {
     "users": USERS,
     "logins": LOGINS,
@@ -148,6 +161,8 @@ TABLES = {
     "summary_alerts": SUMMARY_ALERTS,
     "refused_deletes": REFUSED_DELETES,
     "skipped_rekeys": SKIPPED_REKEYS,
+    "signups_accepted": SIGNUPS_ACCEPTED,
+    "signups_refused": SIGNUPS_REFUSED,
 }
 
 # Largest values of the unsigned key columns.
