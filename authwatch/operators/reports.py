@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authwatch.functions import failure_flag, half_up_ratio, interval, lower_ip, minute_slice
@@ -35,19 +35,12 @@ def security_overview(logins: DataFrame, alerts: DataFrame, users: DataFrame) ->
     )
 
 
-def _one_row(spark: SparkSession, **figures) -> DataFrame:
-    """One row of scalar figures, each computed by its own aggregate."""
-    return spark.range(1).select(*[value.alias(name) for name, value in figures.items()])
-
-
 def table_counts(logins: DataFrame, alerts: DataFrame, users: DataFrame) -> DataFrame:
     """``total_logs`` (distinct log ids), ``total_alerts``, ``total_users``."""
-    spark = logins.sparkSession
-    return _one_row(
-        spark,
-        total_logs=logins.agg(F.count_distinct("log_id")).scalar(),
-        total_alerts=alerts.agg(F.count(F.lit(1))).scalar(),
-        total_users=users.agg(F.count(F.lit(1))).scalar(),
+    return logins.agg(F.count_distinct("log_id").alias("total_logs")).select(
+        "total_logs",
+        alerts.agg(F.count(F.lit(1))).scalar().alias("total_alerts"),
+        users.agg(F.count(F.lit(1))).scalar().alias("total_users"),
     )
 
 
@@ -93,25 +86,43 @@ def top_bad_ips(logins: DataFrame, k: int = 1) -> DataFrame:
     )
 
 
-def _top_one(counts: DataFrame, key: str) -> DataFrame:
-    """Global aggregate picking the key with the largest count, ties to the
-    smallest key; one row, NULL when ``counts`` is empty."""
-    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col(key).alias("key")))
-    return counts.agg(best.getField("key").alias("key"))
+def login_figures(logins: DataFrame) -> DataFrame:
+    """One row: ``total_logs`` (distinct log ids), ``top_user`` and
+    ``top_ip`` (most failures, ties to the smallest key; NULL when nothing
+    failed).
+
+    One dedupe shuffle and one grouping-sets aggregate produce the total and
+    the failure counts per user and per lower-cased address together, so the
+    history is scanned once; the leaders are then picked from the small
+    grouped table.
+    """
+    once = logins_once(logins).select(
+        "user_id", lower_ip().alias("ip"), (F.col("status") == "failure").alias("_failed")
+    )
+    grouped = once.groupingSets([[], ["user_id"], ["ip"]], "user_id", "ip").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("_failed").alias("fails"),
+        F.grouping_id().alias("g"),
+    )
+    def leader(level: int, key: str):
+        ranked = F.struct((-F.col("fails")).alias("neg"), F.col(key).alias("key"))
+        return F.min(F.when((F.col("g") == level) & (F.col("fails") > 0), ranked)).getField("key")
+
+    return grouped.agg(
+        F.coalesce(F.max(F.when(F.col("g") == 3, F.col("n"))), F.lit(0)).alias("total_logs"),
+        leader(1, "user_id").alias("top_user"),
+        leader(2, "ip").alias("top_ip"),
+    )
 
 
 def security_summary(logins: DataFrame, alerts: DataFrame) -> DataFrame:
     """Console summary: total logins, total alerts, riskiest user and worst
     address (``N/A`` when nothing failed).  Always one row."""
-    spark = logins.sparkSession
-    top_user = _top_one(failures_by(logins, "user_id"), "user_id").scalar()
-    top_ip = _top_one(failures_by(logins, lower_ip().alias("ip_address")), "ip_address").scalar()
-    return _one_row(
-        spark,
-        total_logs=logins.agg(F.count_distinct("log_id")).scalar(),
-        total_alerts=alerts.agg(F.count(F.lit(1))).scalar(),
-        top_risky_user=F.coalesce(F.concat(F.lit("User "), top_user.cast("string")), F.lit("N/A")),
-        top_bad_ip=F.coalesce(top_ip, F.lit("N/A")),
+    return login_figures(logins).select(
+        "total_logs",
+        alerts.agg(F.count(F.lit(1))).scalar().alias("total_alerts"),
+        F.coalesce(F.concat(F.lit("User "), F.col("top_user").cast("string")), F.lit("N/A")).alias("top_risky_user"),
+        F.coalesce(F.col("top_ip"), F.lit("N/A")).alias("top_bad_ip"),
     )
 
 
@@ -120,29 +131,32 @@ def fail_trend(logins: DataFrame, window: timedelta = timedelta(minutes=10)) ->
     event_time in ``[event_time - window, event_time]``, same-second peers
     included.
 
-    Logins are first counted per (user, second); each such count enters the
-    running sum at its time and leaves it ``window`` later (departures after
-    arrivals at equal times, so the lower edge is inclusive).  The running
-    sum is split by time slice, so a hot user is spread over many tasks.
+    Each login enters a running sum at its event time and leaves it
+    ``window`` later (departures after arrivals at equal times, so the lower
+    edge is inclusive).  The running sum is split by time slice, so a hot
+    user is spread over many tasks, and repeated log ids are dropped inside
+    its exchange.  Peers of one second share a slice, so the count of a login
+    is the largest running sum among its second's arrivals, taken by a window
+    on the partitioning already in place.
     """
-    once = logins_once(logins).select("log_id", "user_id", "event_time", "status")
-    per_time = once.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("_n"))
     w = interval(window)
-    marks = per_time.select(
-        "user_id",
-        "event_time",
+    marks = logins.select(
+        "log_id", "user_id", "event_time", "status",
         F.inline(
             F.array(
-                F.struct(F.col("event_time").alias("_t"), F.lit(0).alias("_kind"), F.col("_n").alias("_delta")),
-                F.struct((F.col("event_time") + w).alias("_t"), F.lit(1).alias("_kind"), (-F.col("_n")).alias("_delta")),
+                F.struct(F.col("event_time").alias("_t"), F.lit(0).alias("_kind"), F.lit(1).alias("_delta")),
+                F.struct((F.col("event_time") + w).alias("_t"), F.lit(1).alias("_kind"), F.lit(-1).alias("_delta")),
             )
         ),
     ).withColumn("_slice", minute_slice("_t", SLICE_MINUTES))
     counted = running_totals(
-        marks, ["user_id"], ["_t", "_kind"], "_slice", {"rolling_fail_10min": F.col("_delta")}
-    ).filter(F.col("_kind") == 0).select("user_id", "event_time", "rolling_fail_10min")
-    return once.join(counted, ["user_id", "event_time"]).select(
-        "log_id", "user_id", "event_time", "status", "rolling_fail_10min"
+        marks, ["user_id"], ["_t", "_kind", "log_id"], "_slice", {"_running": F.col("_delta")},
+        distinct_on=["_kind", "log_id"],
+    ).filter(F.col("_kind") == 0)
+    peers = Window.partitionBy("user_id", "_slice", "_t")
+    return counted.select(
+        "log_id", "user_id", "event_time", "status",
+        F.max("_running").over(peers).alias("rolling_fail_10min"),
     )
 
 
@@ -151,18 +165,21 @@ def fail_spike(logins: DataFrame, preceding: int = 50) -> DataFrame:
     earlier logins of its user in (event_time, log_id) order) and the failure
     share in it, rounded half up to four decimals.
 
-    Row numbers and cumulative failures come from ``running_totals``; the
-    failures before the frame are looked up by an equi-join on
-    (user_id, row number - frame size), so no window holds a whole user.
+    Row numbers and cumulative failures come from ``running_totals`` (repeated
+    log ids dropped inside its exchange) and are checkpointed once; the
+    failures before the frame are then looked up by an equi-join on
+    (user_id, row number - frame size), so no window holds a whole user and
+    the running totals are not computed twice.
     """
-    once = logins_once(logins).select("log_id", "user_id", "event_time", "status")
+    rows = logins.select("log_id", "user_id", "event_time", "status")
     ranked = running_totals(
-        once.withColumn("_slice", minute_slice("event_time", SLICE_MINUTES)),
+        rows.withColumn("_slice", minute_slice("event_time", SLICE_MINUTES)),
         ["user_id"],
         ["event_time", "log_id"],
         "_slice",
         {"_rn": F.lit(1), "_cf": failure_flag()},
-    )
+        distinct_on=["log_id"],
+    ).checkpoint()
     size = preceding + 1
     before = ranked.select("user_id", (F.col("_rn") + size).alias("_rn"), F.col("_cf").alias("_cf_before"))
     framed = ranked.join(before, ["user_id", "_rn"], "left")
