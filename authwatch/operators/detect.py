@@ -174,8 +174,12 @@ def alert_addresses(alerts: DataFrame, logins: DataFrame) -> DataFrame:
         & F.col("created_at").isNotNull()
         & F.col("log_id").isNotNull()
     ).select("alert_id", "log_id", "created_at")
-    sources = logins.select("log_id", lower_ip().alias("ip_key")).dropDuplicates(["log_id"])
-    return counted.join(sources, "log_id").select("alert_id", "created_at", "ip_key")
+    # Join first, then drop the repeats that copies of a login produce: the
+    # alerts are the small side, so the logins need not be shuffled for a
+    # dedupe of their own.
+    sources = logins.select("log_id", lower_ip().alias("ip_key"))
+    joined = counted.join(sources, "log_id").select("alert_id", "created_at", "ip_key")
+    return joined.dropDuplicates(["alert_id"])
 
 
 def auto_blacklist(
@@ -201,10 +205,13 @@ def auto_blacklist_from_logins(
     slice_minutes: int = SLICE_MINUTES,
 ) -> DataFrame:
     """Raise brute-force alerts from logins, then list the addresses that
-    gather ``threshold`` of them within ``window``."""
+    gather ``threshold`` of them within ``window``.
+
+    The alerts (a small fraction of the logins) are checkpointed once, so the
+    listing's two passes over them do not recompute the alert rule."""
     events = bruteforce_events(logins, alert_threshold, alert_window, slice_minutes).select(
         "log_id", "created_at", lower_ip().alias("ip_key")
-    )
+    ).checkpoint()
     return _listings(events, "log_id", threshold, window, slice_minutes)
 
 
