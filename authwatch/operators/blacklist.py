@@ -23,14 +23,15 @@ def listed_keys(blacklist: DataFrame) -> DataFrame:
     return blacklist.select(lower_ip().alias("_listed")).dropDuplicates()
 
 
-def blacklist_additions(blacklist: DataFrame, candidates: DataFrame) -> DataFrame:
+def blacklist_additions(blacklist: DataFrame, candidates: DataFrame, start: int | None = None) -> DataFrame:
     """Candidates whose lower-cased address equals no lower-cased stored
-    address, numbered after the largest stored ip_id by
-    (date_added, ip_address)."""
+    address, numbered after ``start`` (by default the largest stored ip_id)
+    by (date_added, ip_address)."""
     absent = candidates.join(
         listed_keys(blacklist), lower_ip() == F.col("_listed"), "left_anti"
     ).select("ip_address", "reason", "date_added")
-    numbered = assign_ids(absent, "ip_id", ["date_added", "ip_address"], max_id(blacklist, "ip_id"))
+    start = max_id(blacklist, "ip_id") if start is None else start
+    numbered = assign_ids(absent, "ip_id", ["date_added", "ip_address"], start)
     return numbered.select(*BLACKLIST_COLUMNS)
 
 

@@ -143,10 +143,11 @@ def detect_cascade(
     )
 
 
-def number_alerts(raised: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Give new alerts ids after the largest stored alert_id, in
-    (created_at, log_id) order."""
-    return assign_ids(raised, "alert_id", ["created_at", "log_id"], max_id(alerts, "alert_id"))
+def number_alerts(raised: DataFrame, alerts: DataFrame, start: int | None = None) -> DataFrame:
+    """Give new alerts ids after ``start`` (by default the largest stored
+    alert_id), in (created_at, log_id) order."""
+    start = max_id(alerts, "alert_id") if start is None else start
+    return assign_ids(raised, "alert_id", ["created_at", "log_id"], start)
 
 
 def run_batch(
@@ -163,21 +164,26 @@ def run_batch(
     alerts = store.read("alerts", exclude=batch)
     users = store.read("users")
 
-    store.write("logins", batch, ingest_login_feed(feed, logins, users))
+    first_log_id = store.max_id("logins", exclude=batch) + 1
+    store.write("logins", batch, ingest_login_feed(feed, logins, users, first_log_id))
     store.write("quarantine", batch, quarantine_login_feed(feed, users))
     accepted = store.read_batch("logins", batch)
     if not alerting:
         store.finish(batch)
         return _empty(accepted, CASCADE_ALERTS, CASCADE_COLUMNS)
 
-    store.write("cascade_alerts", batch, number_alerts(feed_alerts(accepted, logins), alerts))
+    raised = number_alerts(feed_alerts(accepted, logins), alerts, store.max_id("alerts", exclude=batch))
+    store.write("cascade_alerts", batch, raised)
     raised = store.read_batch("cascade_alerts", batch)
     store.write("alerts", batch, raised)
 
     if listing:
         blacklist = store.read("ip_blacklist", exclude=batch)
         history = alert_events(alerts, logins.unionByName(accepted))
-        store.write("ip_blacklist", batch, blacklist_additions(blacklist, new_listings(history, raised)))
+        additions = blacklist_additions(
+            blacklist, new_listings(history, raised), store.max_id("ip_blacklist", exclude=batch)
+        )
+        store.write("ip_blacklist", batch, additions)
     store.finish(batch)
     return raised.select(*CASCADE_COLUMNS)
 

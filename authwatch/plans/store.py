@@ -19,6 +19,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from authwatch.schemas import TABLES
 
 
+# Key column of the tables whose largest id later batches continue from.
+ID_COLUMNS = {"logins": "log_id", "alerts": "alert_id", "ip_blacklist": "ip_id", "users": "user_id"}
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None,
                  schemas: dict[str, StructType] | None = None):
@@ -42,8 +46,41 @@ class TableStore:
 
     def write(self, table: str, batch: str, df: DataFrame) -> None:
         """Write ``df`` as batch ``batch`` of ``table``, replacing any earlier
-        write of the same batch."""
+        write of the same batch.  For keyed tables the batch's largest id is
+        recorded too, so later batches need not scan the table for it."""
         df.select(*self.schemas[table].names).write.mode("overwrite").parquet(self.batch_path(table, batch))
+        if table in ID_COLUMNS:
+            top = self.read_batch(table, batch).agg(F.max(ID_COLUMNS[table]).alias("top"))
+            top.write.mode("overwrite").parquet(self._id_path(table, f"batch={batch}"))
+
+    def _id_path(self, table: str, part: str) -> str:
+        return os.path.join(self.root, "_ids", table, part)
+
+    def max_id(self, table: str, exclude: str | None = None) -> int:
+        """Largest id of ``table`` (base and batches, leaving out batch
+        ``exclude``), from the recorded per-batch maxima; the base is scanned
+        once per store and its maximum recorded."""
+        col = ID_COLUMNS[table]
+        tops = []
+        if table in self.bases:
+            base_path = os.path.join(self.root, "_ids_base", table)
+            if not self._exists(os.path.join(base_path, "_SUCCESS")):
+                self.read_base(table).agg(F.max(col).alias("top")).write.mode("overwrite").parquet(base_path)
+            tops.append(self.spark.read.schema("top long").parquet(base_path))
+        batches = os.path.join(self.root, "_ids", table)
+        if self._exists(batches):
+            found = self.spark.read.schema("top long, batch string").option("basePath", batches).parquet(batches)
+            found = found.filter(F.col("batch").isNotNull())
+            if exclude is not None:
+                found = found.filter(F.col("batch") != exclude)
+            tops.append(found.select("top"))
+        if not tops:
+            return 0
+        union = tops[0]
+        for t in tops[1:]:
+            union = union.unionByName(t)
+        value = union.agg(F.max("top")).first()[0]
+        return int(value) if value is not None else 0
 
     def read(self, table: str, exclude: str | None = None) -> DataFrame:
         """The base of ``table`` (if any) plus every batch written to it,
