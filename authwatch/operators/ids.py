@@ -39,7 +39,12 @@ def assign_ids(
     tie_buckets: int = TIE_BUCKETS,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start + 1 .. start + N`` in the
-    order of ``order_cols`` (NULLs first)."""
+    order of ``order_cols`` (NULLs first).
+
+    The input is read by two branches (group counts and numbering), so it is
+    checkpointed first: whatever produced it runs once, and the numbering
+    never depends on recomputing it."""
+    df = df.checkpoint()
     cols = df.columns
     order_cols = list(order_cols)
     keyed = df.withColumn("_tb", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(tie_buckets)))

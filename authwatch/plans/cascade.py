@@ -108,8 +108,11 @@ def new_listings(
     cutoff = ntz_literal(start) - interval(window)
     old = history.filter(F.col("created_at") >= cutoff).select(
         "alert_id", "created_at", "ip_key").withColumn("_new", F.lit(False))
+    # The recent alerts are few; checkpointing them keeps the joins that
+    # found them from running once per branch of the window count.
+    events = old.unionByName(fresh).checkpoint()
     hits = detect._window_counts(
-        old.unionByName(fresh), "ip_key", "created_at", "created_at", "alert_id", window, detect.SLICE_MINUTES
+        events, "ip_key", "created_at", "created_at", "alert_id", window, detect.SLICE_MINUTES
     )
     qualified = hits.filter(F.col("_new") & (F.col("hits") >= threshold))
     return (
