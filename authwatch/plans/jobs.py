@@ -482,3 +482,10 @@ def load_ip_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_login_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed scan of the raw feed."""
     return load(spark, data_dir, "login_feed", check=True)
+
+
+def refused_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-up requests that registration refuses, with the reason:
+    ``username_missing``, ``password_missing``, ``username_length``,
+    ``password_length``, ``name_taken`` or ``name_repeated``."""
+    return ingest.refused_signups(load(spark, data_dir, "users"), load(spark, data_dir, "user_signups"))

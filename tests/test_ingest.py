@@ -90,3 +90,22 @@ def test_replay_equals_one_batch_and_resumes(spark, sf001):
     replayed = cascade.replay_detection_batches(store, feed).drop("log_id").collect()
     assert sorted(map(tuple, replayed)) == sorted(map(tuple, one))
     assert len(one) > 0
+
+
+def test_rerunning_a_batch_adds_nothing_twice(spark, sf0001):
+    bases = {t: table_path(sf0001, t) for t in ("users", "logins", "alerts", "ip_blacklist")}
+    store = TableStore(spark, fresh_dir(spark, "rerun-test"), bases)
+    feed = load(spark, sf0001, "login_feed")
+    first = sorted(map(tuple, cascade.run_batch(store, "b1", feed).collect()))
+    sizes = {t: store.read(t).count() for t in ("logins", "alerts", "ip_blacklist", "quarantine")}
+    again = sorted(map(tuple, cascade.run_batch(store, "b1", feed).collect()))
+    assert again == first
+    assert {t: store.read(t).count() for t in sizes} == sizes
+
+
+def test_refused_signups_cover_the_rest(spark, sf001):
+    users, signups = load(spark, sf001, "users"), load(spark, sf001, "user_signups")
+    accepted = {r.signup_id for r in ingest.register_users(users, signups).collect()}
+    refused = {r.signup_id for r in ingest.refused_signups(users, signups).collect()}
+    assert not accepted & refused
+    assert accepted | refused == {r.signup_id for r in signups.collect()}
