@@ -21,3 +21,54 @@ def test_stream_ingest_equals_batch_ingest(spark, sf001):
     streamed = {tuple(r) for r in jobs.stream_ingest_logins(spark, sf001).collect()}
     batch = {tuple(r) for r in jobs.ingest_login_feed(spark, sf001).collect()}
     assert streamed == batch and batch
+
+
+def test_streams_resume_from_checkpoint_without_loss_or_repeats(spark, sf001):
+    """Land the feed as one file per ingest day, stream the first days, stop,
+    land the rest and restart from the same checkpoints."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from authwatch.operators import ingest, reports
+    from authwatch.plans.workspace import fresh_dir
+    from authwatch.streaming import jobs as streams
+
+    feed = load(spark, sf001, "login_feed")
+    days = [r[0] for r in feed.select(F.to_date("ingest_time").alias("d")).distinct().orderBy("d").collect()]
+    landing = fresh_dir(spark, "landing")
+
+    def land(day):
+        part = feed.filter(F.to_date("ingest_time") == F.lit(day)).orderBy("ingest_time").coalesce(1)
+        part.write.parquet(os.path.join(landing, f"day={day.isoformat()}"))
+
+    store = jobs._store(spark, sf001, "resume")
+    ingest_ckpt, daily_ckpt = fresh_dir(spark, "ckpt-a"), fresh_dir(spark, "ckpt-b")
+    logins_src = os.path.join(store.root, "logins")
+
+    def run_all():
+        q = streams.start_ingest(spark, landing, store, ingest_ckpt, available_now=True, alerting=True, max_files=1)
+        q.awaitTermination()
+        q = streams.start_daily_stats(spark, logins_src, store, daily_ckpt, available_now=True)
+        q.awaitTermination()
+
+    for day in days[:2]:
+        land(day)
+    run_all()
+    for day in days[2:]:
+        land(day)
+    run_all()
+    run_all()  # nothing new: must change nothing
+
+    streamed = {tuple(r) for r in store.read_written("logins").drop("log_id").collect()}
+    batch = {tuple(r) for r in ingest.ingest_login_feed(
+        feed, load(spark, sf001, "logins"), load(spark, sf001, "users")).drop("log_id").collect()}
+    assert streamed == batch
+    ids = [r.log_id for r in store.read_written("logins").collect()]
+    assert len(ids) == len(set(ids)) == len(batch)
+    alerts = sorted(map(tuple, store.read_written("cascade_alerts").select(*cascade.CASCADE_COLUMNS).drop("log_id").collect()))
+    one = sorted(map(tuple, jobs.detect_cascade(spark, sf001).drop("log_id").collect()))
+    assert alerts == one
+    daily = {tuple(r) for r in spark.read.schema(streams.DAILY_SCHEMA).parquet(store.table_path("daily_stats")).collect()}
+    expected = {tuple(r) for r in reports.daily_stats(store.read_written("logins")).collect()}
+    assert daily == expected
