@@ -59,7 +59,8 @@ def export_logins_csv(logins: DataFrame, path: str, single_file: bool = False) -
 
     Every part file starts with the header; lines end with CR LF; fields
     holding a comma, quote or line break are quoted with inner quotes
-    doubled; times are written ``yyyy-MM-dd HH:mm:ss``.  The target folder is
+    doubled; surrounding spaces are kept; times are written
+    ``yyyy-MM-dd HH:mm:ss``.  The target folder is
     replaced.  Returns the number of records written, counted while writing.
     """
     counted = Observation("export")
@@ -73,6 +74,8 @@ def export_logins_csv(logins: DataFrame, path: str, single_file: bool = False) -
         .option("quote", '"')
         .option("escape", '"')
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return int(counted.get["rows"])
@@ -86,5 +89,7 @@ def read_logins_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -38,11 +38,13 @@ def test_csv_round_trip(spark):
     t = dt.datetime(2024, 1, 1, 12, 0, 0)
     # Made-up addresses holding a comma, a quote and a line break.
     rows = [(1, 1, t, 'a,b', "failure", 0, None, None), (2, 1, t, 'say "hi"', "success", 0, None, None),
-            (3, 2, t, "line\nbreak", "success", 0, None, None)]
+            (3, 2, t, "line\nbreak", "success", 0, None, None), (4, 2, t, " padded ", "success", 0, None, None)]
     df = spark.createDataFrame(rows, LOGINS)
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "export")
-    assert sinks.export_logins_csv(df, out) == 3
-    assert sinks.export_logins_csv(df.limit(2), out) == 2  # overwrite, not append
+    assert sinks.export_logins_csv(df, out) == 4
+    back = sorted(tuple(r) for r in sinks.read_logins_csv(spark, out).collect())
+    assert back == sorted((r[0], r[1], "2024-01-01 12:00:00", r[3], r[4]) for r in rows)
+    assert sinks.export_logins_csv(df.filter("log_id <= 2"), out) == 2  # overwrite, not append
     back = sorted(tuple(r) for r in sinks.read_logins_csv(spark, out).collect())
     assert back == [(1, 1, "2024-01-01 12:00:00", "a,b", "failure"), (2, 1, "2024-01-01 12:00:00", 'say "hi"', "success")]
     raw = b"".join(open(os.path.join(out, f), "rb").read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
