@@ -40,7 +40,7 @@ SLICE_MINUTES = 60
 ALERT_COLUMNS = ["log_id", "user_id", "alert_type", "severity", "description", "created_at"]
 
 
-def _window_counts(
+def window_counts(
     rows: DataFrame,
     key: str,
     arrive: str,
@@ -101,7 +101,7 @@ def failure_hits(
 ) -> DataFrame:
     """Window counts for failures with columns ``user_id, log_id,
     event_time, _clock``; arrival order is ``(_clock, log_id)``."""
-    return _window_counts(failures, "user_id", "_clock", "event_time", "log_id", window, slice_minutes)
+    return window_counts(failures, "user_id", "_clock", "event_time", "log_id", window, slice_minutes)
 
 
 def bruteforce_events(
@@ -147,13 +147,13 @@ def bruteforce_alerts_event_clock(
     )
 
 
-def _listings(events: DataFrame, seq: str, threshold: int, window: timedelta, slice_minutes: int) -> DataFrame:
+def listings_from_alerts(events: DataFrame, seq: str, threshold: int, window: timedelta, slice_minutes: int) -> DataFrame:
     """Addresses whose alert count reaches ``threshold`` within ``window``.
 
     ``events`` has ``ip_key`` (lower-cased address), ``created_at`` and the
     tie-breaking column ``seq``; arrival order is ``(created_at, seq)``.
     """
-    hits = _window_counts(events, "ip_key", "created_at", "created_at", seq, window, slice_minutes)
+    hits = window_counts(events, "ip_key", "created_at", "created_at", seq, window, slice_minutes)
     return (
         hits.filter(F.col("hits") >= threshold)
         .groupBy("ip_key")
@@ -193,7 +193,7 @@ def auto_blacklist(
     ``window``, with the first time they did (``ip_address, reason,
     date_added``).  Existing blacklist entries are not consulted."""
     events = alert_addresses(alerts, logins)
-    return _listings(events, "alert_id", threshold, window, slice_minutes)
+    return listings_from_alerts(events, "alert_id", threshold, window, slice_minutes)
 
 
 def auto_blacklist_from_logins(
@@ -212,7 +212,7 @@ def auto_blacklist_from_logins(
     events = bruteforce_events(logins, alert_threshold, alert_window, slice_minutes).select(
         "log_id", "created_at", lower_ip().alias("ip_key")
     ).checkpoint()
-    return _listings(events, "log_id", threshold, window, slice_minutes)
+    return listings_from_alerts(events, "log_id", threshold, window, slice_minutes)
 
 
 def recent_failures(logins: DataFrame, as_of: datetime, window: timedelta = TEN_MINUTES) -> DataFrame:

@@ -111,7 +111,7 @@ def new_listings(
     # The recent alerts are few; checkpointing them keeps the joins that
     # found them from running once per branch of the window count.
     events = old.unionByName(fresh).checkpoint()
-    hits = detect._window_counts(
+    hits = detect.window_counts(
         events, "ip_key", "created_at", "created_at", "alert_id", window, detect.SLICE_MINUTES
     )
     qualified = hits.filter(F.col("_new") & (F.col("hits") >= threshold))
