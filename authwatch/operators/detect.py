@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.functions import clock, interval, lower_ip, minute_slice, ntz_literal
-from authwatch.operators.shared import logins_once, running_totals, sized_broadcast
+from authwatch.operators.shared import (
+    HOT_KEY_ROWS,
+    flag_hot_keys,
+    hot_slice,
+    logins_once,
+    running_totals,
+    sized_broadcast,
+)
 from authwatch.schemas import (
     BLACKLIST_REASON,
     BRUTE_FORCE_DESCRIPTION,
@@ -48,13 +55,17 @@ def window_counts(
     seq: str,
     window: timedelta,
     slice_minutes: int,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Count, at each row's arrival, rows of its key that arrived no later
     (in ``(arrive, seq)`` order) and whose ``expire_from`` is at least the
     arrival time minus ``window``.  Returns the rows with a ``hits`` column.
 
     Rows sharing ``seq`` are copies of one row and count once; they are
-    removed inside the exchange that the running total needs anyway.
+    removed inside the exchange that the running total needs anyway.  Keys
+    with at least ``hot_rows`` rows are cut into one-minute slices instead
+    of ``slice_minutes`` ones, so even a key holding a large share of all
+    rows is spread thinly over tasks.
     """
     w = interval(window)
     live = (F.col(expire_from) + w) >= F.col(arrive)
@@ -72,8 +83,9 @@ def window_counts(
         ),
     )
     cols = rows.columns
-    marks = rows.select(*cols, F.inline(F.filter(F.array(mark, leave), lambda m: m.isNotNull())))
-    marks = marks.withColumn("_slice", minute_slice("_t", slice_minutes))
+    flagged = flag_hot_keys(rows, [key], hot_rows)
+    marks = flagged.select(*cols, "_hot", F.inline(F.filter(F.array(mark, leave), lambda m: m.isNotNull())))
+    marks = marks.withColumn("_slice", hot_slice("_t", slice_minutes)).drop("_hot")
     counted = running_totals(
         marks,
         keys=[key],

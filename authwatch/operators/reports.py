@@ -13,8 +13,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from authwatch.functions import failure_flag, half_up_ratio, interval, lower_ip, minute_slice
-from authwatch.operators.shared import logins_once, running_totals
+from authwatch.functions import failure_flag, half_up_ratio, interval, lower_ip
+from authwatch.operators.shared import flag_hot_keys, hot_slice, logins_once, running_totals
 
 SLICE_MINUTES = 60
 
@@ -140,15 +140,16 @@ def fail_trend(logins: DataFrame, window: timedelta = timedelta(minutes=10)) ->
     on the partitioning already in place.
     """
     w = interval(window)
-    marks = logins.select(
-        "log_id", "user_id", "event_time", "status",
+    flagged = flag_hot_keys(logins.select("log_id", "user_id", "event_time", "status"), ["user_id"])
+    marks = flagged.select(
+        "log_id", "user_id", "event_time", "status", "_hot",
         F.inline(
             F.array(
                 F.struct(F.col("event_time").alias("_t"), F.lit(0).alias("_kind"), F.lit(1).alias("_delta")),
                 F.struct((F.col("event_time") + w).alias("_t"), F.lit(1).alias("_kind"), F.lit(-1).alias("_delta")),
             )
         ),
-    ).withColumn("_slice", minute_slice("_t", SLICE_MINUTES))
+    ).withColumn("_slice", hot_slice("_t", SLICE_MINUTES)).drop("_hot")
     counted = running_totals(
         marks, ["user_id"], ["_t", "_kind", "log_id"], "_slice", {"_running": F.col("_delta")},
         distinct_on=["_kind", "log_id"],
@@ -171,9 +172,9 @@ def fail_spike(logins: DataFrame, preceding: int = 50) -> DataFrame:
     (user_id, row number - frame size), so no window holds a whole user and
     the running totals are not computed twice.
     """
-    rows = logins.select("log_id", "user_id", "event_time", "status")
+    rows = flag_hot_keys(logins.select("log_id", "user_id", "event_time", "status"), ["user_id"])
     ranked = running_totals(
-        rows.withColumn("_slice", minute_slice("event_time", SLICE_MINUTES)),
+        rows.withColumn("_slice", hot_slice("event_time", SLICE_MINUTES)).drop("_hot"),
         ["user_id"],
         ["event_time", "log_id"],
         "_slice",

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 # Largest row count a side may have to be broadcast explicitly.
 BROADCAST_MAX_ROWS = 1_000_000
+# A key with at least this many rows is hot and gets fine time slices.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are listed (the hottest), which bounds the
+# broadcast list of hot keys.
+MAX_HOT_KEYS = 10_000
 
 
 def logins_once(logins: DataFrame) -> DataFrame:
@@ -43,6 +48,36 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
+def flag_hot_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Add ``_hot``: whether the row's key is hot.
+
+    Hot keys are those with at least ``hot_rows`` rows, at most the
+    ``max_hot`` largest of them; they come from a partial aggregate and a
+    top-k, so the broadcast list has at most ``max_hot`` rows.
+    """
+    keys = list(keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") >= hot_rows)
+    hot = counts.orderBy(F.col("_rows").desc()).limit(max_hot).select(*keys, F.lit(True).alias("_hot"))
+    flagged = df.join(F.broadcast(hot), keys, "left")
+    return flagged.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+
+
+def hot_slice(time_col: str, coarse_minutes: int, fine_minutes: int = 1) -> Column:
+    """Time slice of a row flagged by ``flag_hot_keys``: ``fine_minutes``
+    wide for hot keys, ``coarse_minutes`` otherwise.  A key is either hot or
+    not, so its slices grow with time, as ``running_totals`` requires."""
+    from authwatch.functions import minute_slice
+
+    return F.when(F.col("_hot"), minute_slice(time_col, fine_minutes)).otherwise(
+        minute_slice(time_col, coarse_minutes)
+    )
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],

@@ -68,3 +68,14 @@ def test_slice_width_does_not_change_results(spark, minutes):
     df = spark.createDataFrame(rows_of(spec), LOGINS)
     base = sorted(tuple(r) for r in detect.bruteforce_alerts(df).collect())
     assert sorted(tuple(r) for r in detect.bruteforce_alerts(df, slice_minutes=minutes).collect()) == base
+
+
+def test_hot_keys_use_fine_slices_with_equal_results(spark):
+    spec = [row for rows, _, _ in CASES.values() for row in rows]
+    df = spark.createDataFrame(rows_of(spec), LOGINS)
+    base = sorted(tuple(r) for r in detect.bruteforce_alerts(df).collect())
+    events = df.filter("status = 'failure'").withColumn("_clock", df["ingest_time"])
+    # Every user with at least two failures counts as hot here.
+    hot = detect.window_counts(events, "user_id", "_clock", "event_time", "log_id", detect.TEN_MINUTES, 60, hot_rows=2)
+    got = sorted((r.log_id, r.user_id) for r in hot.filter("hits >= 5").collect())
+    assert got == [(r[0], r[1]) for r in base]
