@@ -58,11 +58,19 @@ def flag_hot_keys(
 
     Hot keys are those with at least ``hot_rows`` rows, at most the
     ``max_hot`` largest of them; they come from a partial aggregate and a
-    top-k, so the broadcast list has at most ``max_hot`` rows.
+    top-k, so the broadcast list has at most ``max_hot`` rows.  A bounded
+    count first checks whether the input holds ``hot_rows`` rows at all; if
+    not, no key is hot and no list is built.
     """
     keys = list(keys)
+    if df.limit(hot_rows).count() < hot_rows:
+        # Fewer rows than the threshold in all: no key can be hot.
+        return df.withColumn("_hot", F.lit(False))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") >= hot_rows)
-    hot = counts.orderBy(F.col("_rows").desc()).limit(max_hot).select(*keys, F.lit(True).alias("_hot"))
+    # Ties are broken by key, so every evaluation of the list picks the same
+    # keys and a key is sliced alike wherever the list is used.
+    ranked = counts.orderBy(F.col("_rows").desc(), *[F.col(k).asc() for k in keys])
+    hot = ranked.limit(max_hot).select(*keys, F.lit(True).alias("_hot"))
     flagged = df.join(F.broadcast(hot), keys, "left")
     return flagged.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
 
