@@ -30,7 +30,6 @@ from pyspark.sql.types import (
 )
 
 from authwatch.functions import half_up_ratio, lower_ip
-from authwatch.operators import detect
 from authwatch.operators.blacklist import listed_keys
 from authwatch.operators.ingest import FEED_COLUMNS, normalised_feed
 from authwatch.plans import cascade
