@@ -84,3 +84,33 @@ def test_digest_ignores_session_zone_across_dst(spark):
 def test_batch_plans_stay_in_the_jvm(spark, sf0001, name):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("name", ["bruteforce_alerts", "auto_blacklist_from_logins", "fail_trend", "fail_spike",
+                                  "daily_stats", "validate_logins"])
+def test_no_single_task_exchange_over_logins(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_running_totals_ignore_partitioning_and_slicing(spark, seed):
+    from pyspark.sql import functions as F
+
+    from authwatch.functions import minute_slice
+    from authwatch.operators.shared import running_totals
+
+    rng = random.Random(seed)
+    rows = [(rng.choice([1, 2, 2, 2, None]), T0 + dt.timedelta(seconds=rng.randrange(0, 20000)), i, rng.choice([-1, 1, 3]))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, t timestamp_ntz, seq long, v long")
+    expected = {}
+    for k in {r[0] for r in rows}:
+        total = 0
+        for r in sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2])):
+            total += r[3]
+            expected[r[2]] = total
+    for parts, minutes in ((1, 60), (7, 1), (3, 1440)):
+        sliced = df.repartition(parts).withColumn("_slice", minute_slice("t", minutes))
+        got = running_totals(sliced, ["k"], ["t", "seq"], "_slice", {"run": F.col("v")})
+        assert {r.seq: r.run for r in got.collect()} == expected
