@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -48,10 +48,17 @@ class TableStore:
         """Write ``df`` as batch ``batch`` of ``table``, replacing any earlier
         write of the same batch.  For keyed tables the batch's largest id is
         recorded too, so later batches need not scan the table for it."""
-        df.select(*self.schemas[table].names).write.mode("overwrite").parquet(self.batch_path(table, batch))
-        if table in ID_COLUMNS:
-            top = self.read_batch(table, batch).agg(F.max(ID_COLUMNS[table]).alias("top"))
-            top.write.mode("overwrite").parquet(self._id_path(table, f"batch={batch}"))
+        out = df.select(*self.schemas[table].names)
+        if table not in ID_COLUMNS:
+            out.write.mode("overwrite").parquet(self.batch_path(table, batch))
+            return
+        seen = Observation(f"top-{table}-{batch}")
+        out.observe(seen, F.max(ID_COLUMNS[table]).alias("top")).write.mode("overwrite").parquet(
+            self.batch_path(table, batch)
+        )
+        top = seen.get["top"]
+        marker = self.spark.createDataFrame([(None if top is None else int(top),)], "top long")
+        marker.coalesce(1).write.mode("overwrite").parquet(self._id_path(table, f"batch={batch}"))
 
     def _id_path(self, table: str, part: str) -> str:
         return os.path.join(self.root, "_ids", table, part)
