@@ -29,7 +29,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from authwatch.functions import half_up_ratio, lower_ip
+from authwatch.functions import half_up_ratio, lower_ip, ntz_literal
 from authwatch.operators.blacklist import listed_keys
 from authwatch.operators.ingest import FEED_COLUMNS, normalised_feed
 from authwatch.plans import cascade
@@ -125,11 +125,13 @@ def start_auto_blacklist(
     def each(batch: DataFrame, batch_id: int) -> None:
         name = f"s{batch_id:012d}"
         seen = store.read("seen_alerts", exclude=name)
-        fresh = (
-            batch.select("alert_id", "log_id", "created_at", "ip_address")
-            .dropDuplicates(["log_id"])
-            .join(seen.select("log_id"), "log_id", "left_anti")
-        )
+        incoming = batch.select("alert_id", "log_id", "created_at", "ip_address").dropDuplicates(["log_id"])
+        earliest = incoming.agg(F.min("created_at")).first()[0]
+        # A redelivered alert keeps its created_at, so only alerts seen at or
+        # after the batch's earliest one can repeat it; the filter reaches
+        # the scan of the seen alerts.
+        recent = seen if earliest is None else seen.filter(F.col("created_at") >= ntz_literal(earliest))
+        fresh = incoming.join(recent.select("log_id"), "log_id", "left_anti")
         store.write("seen_alerts", name, fresh)
         fresh = store.read_batch("seen_alerts", name)
         base_alerts = store.read_base("alerts")
