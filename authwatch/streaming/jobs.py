@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 )
 
 from authwatch.functions import half_up_ratio, lower_ip, ntz_literal
-from authwatch.operators.blacklist import listed_keys
+from authwatch.operators.blacklist import blacklist_additions, listed_keys
 from authwatch.operators.ingest import FEED_COLUMNS, normalised_feed
 from authwatch.plans import cascade
 from authwatch.plans.store import TableStore
@@ -116,14 +116,15 @@ def start_auto_blacklist(
 ) -> StreamingQuery:
     """List addresses continuously from the alert sink of ``start_ingest``
     (``cascade_alerts``), stored brute-force alerts counting.  Each address
-    not already on the stored blacklist is listed once, in
-    ``stream_listings``."""
+    not already on the blacklist is listed once: recorded in
+    ``stream_listings`` and appended to ``ip_blacklist`` under new ids."""
     schema = StructType([*CASCADE_ALERTS.fields, StructField("batch", StringType())])
     alerts_path = store.table_path("cascade_alerts")
     stream = spark.readStream.schema(schema).option("basePath", alerts_path).parquet(alerts_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        name = f"s{batch_id:012d}"
+        # Own batch names, so they never meet the ingest stream's batches.
+        name = f"l{batch_id:012d}"
         seen = store.read("seen_alerts", exclude=name)
         incoming = batch.select("alert_id", "log_id", "created_at", "ip_address").dropDuplicates(["log_id"])
         earliest = incoming.agg(F.min("created_at")).first()[0]
@@ -143,7 +144,13 @@ def start_auto_blacklist(
             store.read("stream_listings", exclude=name).select("ip_address")
         )
         found = cascade.new_listings(history, fresh)
-        store.write("stream_listings", name, found.join(listed_keys(listed), F.col("ip_address") == F.col("_listed"), "left_anti"))
+        new = found.join(listed_keys(listed), F.col("ip_address") == F.col("_listed"), "left_anti")
+        store.write("stream_listings", name, new)
+        stored = store.read("ip_blacklist", exclude=name)
+        additions = blacklist_additions(
+            stored, store.read_batch("stream_listings", name), store.max_id("ip_blacklist", exclude=name)
+        )
+        store.write("ip_blacklist", name, additions)
 
     return _start(stream, checkpoint, available_now, each)
 
@@ -192,11 +199,12 @@ def start_summary(
     spark: SparkSession, logins_path: str, alerts_path: str, store: TableStore, checkpoints: tuple[str, str],
     available_now: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Keep the console summary's inputs current from two streams: failure
-    counts per user and per address and the number of distinct logins from
-    the login stream (log ids once, via the state store), the number of
-    alerts from the alert stream.  Each micro-batch appends its partial
-    counts under its batch id; ``summary_from_store`` combines them."""
+    """Keep the console summary current from two streams: failure counts per
+    user and per address and the number of distinct logins from the login
+    stream (log ids once, via the state store), the number of alerts from
+    the alert stream.  Each micro-batch appends its partial counts under its
+    batch id; every login trigger rewrites the ``summary`` row from them
+    (``summary_from_store`` gives the same row on demand)."""
     logins = read_stream(spark, logins_path, LOGINS).dropDuplicates(["log_id"])
     alerts = read_stream(spark, alerts_path, ALERTS)
 
@@ -207,6 +215,9 @@ def start_summary(
             F.when(F.col("status") == "failure", 1).otherwise(0).alias("failures"),
         ).groupBy("user_id", "ip_address").agg(F.count(F.lit(1)).alias("logins"), F.sum("failures").alias("failures"))
         store.write("summary_logins", name, partial)
+        # The summary row itself is refreshed by the login stream only, so two
+        # queries never overwrite one folder at the same time.
+        summary_from_store(store).write.mode("overwrite").parquet(store.table_path("summary"))
 
     def each_alert(batch: DataFrame, batch_id: int) -> None:
         store.write("summary_alerts", f"s{batch_id:012d}", batch.agg(F.count(F.lit(1)).alias("alerts")))

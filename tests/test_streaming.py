@@ -72,3 +72,31 @@ def test_streams_resume_from_checkpoint_without_loss_or_repeats(spark, sf001):
     daily = {tuple(r) for r in spark.read.schema(streams.DAILY_SCHEMA).parquet(store.table_path("daily_stats")).collect()}
     expected = {tuple(r) for r in reports.daily_stats(store.read_written("logins")).collect()}
     assert daily == expected
+
+
+def test_stream_listings_reach_the_blacklist_and_summary_sink(spark, sf001):
+    from authwatch.operators import reports
+    from authwatch.plans.workspace import fresh_dir
+    from authwatch.sources.tables import stream_path
+    from authwatch.streaming import jobs as streams
+
+    store = jobs._store(spark, sf001, "listing-sink")
+    q = streams.start_ingest(spark, stream_path(sf001, "login_feed"), store, fresh_dir(spark, "c1"),
+                             available_now=True, alerting=True)
+    q.awaitTermination()
+    q = streams.start_auto_blacklist(spark, store, fresh_dir(spark, "c2"), available_now=True)
+    q.awaitTermination()
+    listed = {r.ip_address for r in store.read_written("stream_listings").collect()}
+    added = store.read_written("ip_blacklist").collect()
+    assert listed and {r.ip_address for r in added} == listed
+    top = load(spark, sf001, "ip_blacklist").agg({"ip_id": "max"}).first()[0]
+    assert sorted(r.ip_id for r in added) == list(range(top + 1, top + 1 + len(added)))
+
+    summary_store = jobs._store(spark, sf001, "summary-sink")
+    for q in streams.start_summary(spark, stream_path(sf001, "logins"), stream_path(sf001, "alerts"),
+                                   summary_store, (fresh_dir(spark, "c3"), fresh_dir(spark, "c4")), available_now=True):
+        q.awaitTermination()
+    written = spark.read.parquet(summary_store.table_path("summary")).collect()
+    expected = reports.security_summary(load(spark, sf001, "logins"), load(spark, sf001, "alerts")).collect()
+    assert len(written) == 1 and written[0].top_risky_user == expected[0].top_risky_user
+    assert written[0].total_logs == expected[0].total_logs
