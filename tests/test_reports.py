@@ -82,3 +82,23 @@ def test_approx_top_k_meets_its_bound(spark):
             assert k in got
         if c < kth - 0.002 * total:
             assert k not in got
+
+
+def test_half_up_ratio_is_exact(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    from fractions import Fraction
+
+    from authwatch.functions import half_up_ratio
+
+    pairs = [(f, n) for n in range(1, 400, 7) for f in range(0, n + 1, 3)] + [(23, 160), (1, 51), (1, 8), (5, 16)]
+    df = spark.createDataFrame(pairs, "f long, n long")
+    got = df.select("f", "n", half_up_ratio(F.col("f") * 100, F.col("n"), 2).alias("pct"),
+                    half_up_ratio(F.col("f"), F.col("n"), 4).alias("rate")).collect()
+
+    def exact(num, den, scale):
+        q = Decimal(Fraction(num, den).numerator) / Decimal(Fraction(num, den).denominator)
+        return float(q.quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP))
+
+    for r in got:
+        assert r.pct == exact(100 * r.f, r.n, 2), (r.f, r.n, r.pct)
+        assert r.rate == exact(r.f, r.n, 4), (r.f, r.n, r.rate)
