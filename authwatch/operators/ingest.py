@@ -129,7 +129,7 @@ def append_alerts(alerts: DataFrame, new_alerts: DataFrame, as_of: datetime) ->
     return alerts.select(*ALERT_COLUMNS).unionByName(numbered.select(*ALERT_COLUMNS))
 
 
-def _signup_checks(users: DataFrame, signups: DataFrame) -> DataFrame:
+def _signup_reasons(users: DataFrame, signups: DataFrame) -> DataFrame:
     """Sign-up requests with ``reason``: why a request is refused, or NULL."""
     keyed = signups.withColumn("_name", name_key())
     taken = users.select(name_key().alias("_name")).dropDuplicates()
@@ -168,7 +168,7 @@ def register_users(users: DataFrame, signups: DataFrame) -> DataFrame:
     is taken by a stored account under the case- and accent-insensitive
     comparison, or an earlier accepted request has that name.
     """
-    accepted = _signup_checks(users, signups).filter(F.col("reason").isNull())
+    accepted = _signup_reasons(users, signups).filter(F.col("reason").isNull())
     rows = accepted.select("signup_id", "username", "password_hash")
     numbered = assign_ids(rows, "user_id", ["signup_id"], max_id(users, "user_id"))
     return numbered.select("signup_id", "user_id", "username", "password_hash")
@@ -177,6 +177,6 @@ def register_users(users: DataFrame, signups: DataFrame) -> DataFrame:
 def refused_signups(users: DataFrame, signups: DataFrame) -> DataFrame:
     """Refused sign-up requests with the reason: ``signup_id, username,
     reason``."""
-    return _signup_checks(users, signups).filter(F.col("reason").isNotNull()).select(
+    return _signup_reasons(users, signups).filter(F.col("reason").isNotNull()).select(
         "signup_id", "username", "reason"
     )
