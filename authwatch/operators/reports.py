@@ -21,8 +21,9 @@ SLICE_MINUTES = 60
 
 def security_overview(logins: DataFrame, alerts: DataFrame, users: DataFrame) -> DataFrame:
     """Each login with its user's name and every alert it raised, newest
-    first; logins without alerts appear once with NULL alert columns, logins
-    of unknown users are absent."""
+    first (ties by log_id, then alert, so the order is repeatable); logins
+    without alerts appear once with NULL alert columns, logins of unknown
+    users are absent."""
     once = logins_once(logins).select("log_id", "user_id", "ip_address", "event_time", "status")
     raised = alerts.select("log_id", "alert_type", "severity", F.col("created_at").alias("alert_time"))
     return (
@@ -31,7 +32,13 @@ def security_overview(logins: DataFrame, alerts: DataFrame, users: DataFrame) ->
         .select(
             "log_id", "username", "ip_address", "event_time", "status", "alert_type", "severity", "alert_time"
         )
-        .orderBy(F.col("event_time").desc())
+        .orderBy(
+            F.col("event_time").desc(),
+            F.col("log_id").desc(),
+            F.col("alert_time").desc_nulls_last(),
+            F.col("alert_type").asc_nulls_last(),
+            F.col("severity").asc_nulls_last(),
+        )
     )
 
 

@@ -5,4 +5,5 @@ SELECT l.log_id, u.username, l.ip_address, l.event_time, l.status,
 FROM once l
 JOIN users u ON u.user_id = l.user_id
 LEFT JOIN alerts a ON a.log_id = l.log_id
-ORDER BY l.event_time DESC
+ORDER BY l.event_time DESC, l.log_id DESC, a.created_at DESC NULLS LAST,
+         a.alert_type ASC NULLS LAST, a.severity ASC NULLS LAST

@@ -22,3 +22,9 @@ def test_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", available())
 def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), expected_sql(name), odd)
+
+
+@pytest.mark.parametrize("name", ["security_overview", "daily_stats", "recent_alerts", "top_risky_users", "top_bad_ips",
+                                  "sample_users"])
+def test_ordered_results_match_in_order(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), expected_sql(name), sf001, ordered=True)
