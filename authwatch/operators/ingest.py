@@ -26,9 +26,15 @@ LOGIN_COLUMNS = [f.name for f in LOGINS.fields]
 ALERT_COLUMNS = ["alert_id", "log_id", "alert_type", "severity", "description", "created_at"]
 
 
-def _classified(feed: DataFrame, users: DataFrame) -> DataFrame:
-    """Distinct feed rows with normalised values and their refusal codes."""
-    distinct = feed.select(*FEED_COLUMNS).dropDuplicates()
+def _classified(feed: DataFrame, users: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Distinct feed rows with normalised values and their refusal codes.
+
+    Pass ``deduplicate=False`` when exact repeats are already removed (a
+    stream deduplicated within its watermark), so no second, unbounded dedupe
+    state is kept."""
+    distinct = feed.select(*FEED_COLUMNS)
+    if deduplicate:
+        distinct = distinct.dropDuplicates()
     known = users.select(F.col("user_id").alias("_known_id")).dropDuplicates()
     flagged = distinct.join(known, distinct["user_id"] == known["_known_id"], "left")
     ip = strip_space("ip_address")
@@ -62,10 +68,11 @@ def quarantine_login_feed(feed: DataFrame, users: DataFrame) -> DataFrame:
     return _classified(feed, users).filter(F.size("reasons") > 0).select(*FEED_COLUMNS, "reasons")
 
 
-def normalised_feed(feed: DataFrame, users: DataFrame) -> DataFrame:
+def normalised_feed(feed: DataFrame, users: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Accepted feed rows with normalised values, rounded times,
-    ``processed = 0`` and digests, without ids yet."""
-    ok = _classified(feed, users).filter(F.size("reasons") == 0)
+    ``processed = 0`` and digests, without ids yet (see ``_classified`` for
+    ``deduplicate``)."""
+    ok = _classified(feed, users, deduplicate).filter(F.size("reasons") == 0)
     rounded = ok.select(
         "user_id",
         whole_second("event_time").alias("event_time"),

@@ -162,7 +162,7 @@ def start_blacklist_match(
     """Flag each accepted, normalised feed row whose address is listed; the
     blacklist and users are static sides of stream-static joins."""
     feed = distinct_feed(read_stream(spark, feed_path, LOGIN_FEED))
-    accepted = normalised_feed(feed, users)
+    accepted = normalised_feed(feed, users, deduplicate=False)
     flagged = accepted.join(listed_keys(blacklist), F.col("ip_address") == F.col("_listed"), "left").select(
         "user_id", "event_time", "ip_address", "status", "ingest_time",
         F.col("_listed").isNotNull().alias("is_blacklisted"),

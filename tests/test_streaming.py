@@ -100,3 +100,16 @@ def test_stream_listings_reach_the_blacklist_and_summary_sink(spark, sf001):
     expected = reports.security_summary(load(spark, sf001, "logins"), load(spark, sf001, "alerts")).collect()
     assert len(written) == 1 and written[0].top_risky_user == expected[0].top_risky_user
     assert written[0].total_logs == expected[0].total_logs
+
+
+def test_blacklist_match_stream_keeps_one_dedupe_state(spark, sf001):
+    from authwatch.sources.tables import stream_path
+    from authwatch.streaming import jobs as streams
+    from authwatch.plans.workspace import fresh_dir
+
+    q = streams.start_blacklist_match(
+        spark, stream_path(sf001, "login_feed"), load(spark, sf001, "users"), load(spark, sf001, "ip_blacklist"),
+        fresh_dir(spark, "match-out"), fresh_dir(spark, "match-ckpt"), available_now=True)
+    q.awaitTermination()
+    plan = q.lastProgress["stateOperators"]
+    assert [op["operatorName"] for op in plan] == ["dedupeWithinWatermark"]
