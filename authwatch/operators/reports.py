@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authwatch.functions import failure_flag, half_up_ratio, interval, lower_ip
-from authwatch.operators.shared import flag_hot_keys, hot_slice, logins_once, running_totals
+from authwatch.operators.shared import HOT_KEY_ROWS, flag_hot_keys, hot_slice, logins_once, running_totals
 
 SLICE_MINUTES = 60
 
@@ -133,7 +133,9 @@ def security_summary(logins: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def fail_trend(logins: DataFrame, window: timedelta = timedelta(minutes=10)) -> DataFrame:
+def fail_trend(
+    logins: DataFrame, window: timedelta = timedelta(minutes=10), hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """For every login, the number of its user's logins (either status) with
     event_time in ``[event_time - window, event_time]``, same-second peers
     included.
@@ -147,7 +149,7 @@ def fail_trend(logins: DataFrame, window: timedelta = timedelta(minutes=10)) ->
     on the partitioning already in place.
     """
     w = interval(window)
-    flagged = flag_hot_keys(logins.select("log_id", "user_id", "event_time", "status"), ["user_id"])
+    flagged = flag_hot_keys(logins.select("log_id", "user_id", "event_time", "status"), ["user_id"], hot_rows)
     marks = flagged.select(
         "log_id", "user_id", "event_time", "status", "_hot",
         F.inline(
@@ -168,7 +170,7 @@ def fail_trend(logins: DataFrame, window: timedelta = timedelta(minutes=10)) ->
     )
 
 
-def fail_spike(logins: DataFrame, preceding: int = 50) -> DataFrame:
+def fail_spike(logins: DataFrame, preceding: int = 50, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """For every login, the size of its frame (it and up to ``preceding``
     earlier logins of its user in (event_time, log_id) order) and the failure
     share in it, rounded half up to four decimals.
@@ -179,7 +181,7 @@ def fail_spike(logins: DataFrame, preceding: int = 50) -> DataFrame:
     (user_id, row number - frame size), so no window holds a whole user and
     the running totals are not computed twice.
     """
-    rows = flag_hot_keys(logins.select("log_id", "user_id", "event_time", "status"), ["user_id"])
+    rows = flag_hot_keys(logins.select("log_id", "user_id", "event_time", "status"), ["user_id"], hot_rows)
     ranked = running_totals(
         rows.withColumn("_slice", hot_slice("event_time", SLICE_MINUTES)).drop("_hot"),
         ["user_id"],

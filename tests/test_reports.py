@@ -102,3 +102,12 @@ def test_half_up_ratio_is_exact(spark):
     for r in got:
         assert r.pct == exact(100 * r.f, r.n, 2), (r.f, r.n, r.pct)
         assert r.rate == exact(r.f, r.n, 4), (r.f, r.n, r.rate)
+
+
+def test_rolling_reports_equal_with_every_user_hot(spark, sf0001):
+    from authwatch.sources.tables import load
+
+    logins = load(spark, sf0001, "logins")
+    for fn in (reports.fail_trend, reports.fail_spike):
+        base = sorted(map(tuple, fn(logins).collect()))
+        assert sorted(map(tuple, fn(logins, hot_rows=1).collect())) == base
