@@ -61,3 +61,12 @@ def test_store_by_day_replaces_only_present_days(spark, sf0001):
     back = sinks.read_logins_by_day(spark, out)
     assert back.count() == logins.count()
     assert back.filter(F.col("day") != F.to_date("event_time")).count() == 0
+
+
+def test_file_missing_a_column_fails_instead_of_yielding_nulls(spark):
+    folder = tempfile.mkdtemp(prefix="missing-")
+    short = spark.createDataFrame([(1, 2)], "user_id long, event_time long").select("user_id")
+    short.write.parquet(os.path.join(folder, "login_feed"))
+    with pytest.raises(SchemaMismatch) as err:
+        read_table(spark, "login_feed", os.path.join(folder, "login_feed"))
+    assert "missing" in str(err.value) and "part-" in str(err.value)
