@@ -38,6 +38,7 @@ from authwatch.schemas import (
     BRUTE_FORCE_TYPE,
     SCAN_TYPE,
 )
+from authwatch.workspace import settle
 
 TEN_MINUTES = timedelta(minutes=10)
 THIRTY_MINUTES = timedelta(minutes=30)
@@ -219,11 +220,11 @@ def auto_blacklist_from_logins(
     """Raise brute-force alerts from logins, then list the addresses that
     gather ``threshold`` of them within ``window``.
 
-    The alerts (a small fraction of the logins) are checkpointed once, so the
+    The alerts (a small fraction of the logins) are written once, so the
     listing's two passes over them do not recompute the alert rule."""
-    events = bruteforce_events(logins, alert_threshold, alert_window, slice_minutes).select(
+    events = settle(bruteforce_events(logins, alert_threshold, alert_window, slice_minutes).select(
         "log_id", "created_at", lower_ip().alias("ip_key")
-    ).checkpoint()
+    ), "recent-alerts")
     return listings_from_alerts(events, "log_id", threshold, window, slice_minutes)
 
 

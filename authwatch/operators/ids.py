@@ -20,6 +20,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from authwatch.functions import minute_slice
 from authwatch.operators.shared import running_totals
+from authwatch.workspace import settle
 
 TIE_BUCKETS = 64
 
@@ -42,9 +43,9 @@ def assign_ids(
     order of ``order_cols`` (NULLs first).
 
     The input is read by two branches (group counts and numbering), so it is
-    checkpointed first: whatever produced it runs once, and the numbering
+    written first: whatever produced it runs once, and the numbering
     never depends on recomputing it."""
-    df = df.checkpoint()
+    df = settle(df, "rows-to-number")
     cols = df.columns
     order_cols = list(order_cols)
     keyed = df.withColumn("_tb", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(tie_buckets)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from authwatch.functions import failure_flag, half_up_ratio, interval, lower_ip
 from authwatch.operators.shared import HOT_KEY_ROWS, flag_hot_keys, hot_slice, logins_once, running_totals
+from authwatch.workspace import settle
 
 SLICE_MINUTES = 60
 
@@ -182,14 +183,14 @@ def fail_spike(logins: DataFrame, preceding: int = 50, hot_rows: int = HOT_KEY_R
     the running totals are not computed twice.
     """
     rows = flag_hot_keys(logins.select("log_id", "user_id", "event_time", "status"), ["user_id"], hot_rows)
-    ranked = running_totals(
+    ranked = settle(running_totals(
         rows.withColumn("_slice", hot_slice("event_time", SLICE_MINUTES)).drop("_hot"),
         ["user_id"],
         ["event_time", "log_id"],
         "_slice",
         {"_rn": F.lit(1), "_cf": failure_flag()},
         distinct_on=["log_id"],
-    ).checkpoint()
+    ), "ranked-logins")
     size = preceding + 1
     before = ranked.select("user_id", (F.col("_rn") + size).alias("_rn"), F.col("_cf").alias("_cf_before"))
     framed = ranked.join(before, ["user_id", "_rn"], "left")

@@ -29,6 +29,7 @@ from authwatch.operators.ids import assign_ids, max_id
 from authwatch.operators.ingest import ALERT_COLUMNS, ingest_login_feed, quarantine_login_feed
 from authwatch.plans.store import TableStore
 from authwatch.schemas import CASCADE_ALERTS, IP_BLACKLIST
+from authwatch.workspace import settle
 
 CASCADE_COLUMNS = [
     "user_id", "ip_address", "event_time", "ingest_time", "log_id",
@@ -110,7 +111,7 @@ def new_listings(
         "alert_id", "created_at", "ip_key").withColumn("_new", F.lit(False))
     # The recent alerts are few; checkpointing them keeps the joins that
     # found them from running once per branch of the window count.
-    events = old.unionByName(fresh).checkpoint()
+    events = settle(old.unionByName(fresh), "alert-events")
     hits = detect.window_counts(
         events, "ip_key", "created_at", "created_at", "alert_id", window, detect.SLICE_MINUTES
     )

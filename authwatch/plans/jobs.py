@@ -18,7 +18,7 @@ from authwatch.operators import blacklist, detect, heavy_hitters, ingest, integr
 from authwatch.operators.shared import logins_once
 from authwatch.plans import cascade
 from authwatch.plans.store import TableStore
-from authwatch.plans.workspace import fresh_dir
+from authwatch.workspace import fresh_dir
 from authwatch.sources import sinks
 from authwatch.sources.tables import load, read_table, stream_path, table_path
 from authwatch.streaming import jobs as streams

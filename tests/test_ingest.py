@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from authwatch.operators import ids, ingest
 from authwatch.plans import cascade, jobs
 from authwatch.plans.store import TableStore
-from authwatch.plans.workspace import fresh_dir
+from authwatch.workspace import fresh_dir
 from authwatch.schemas import USER_SIGNUPS, USERS
 from authwatch.sources.tables import load, table_path
 

@@ -31,7 +31,7 @@ def test_streams_resume_from_checkpoint_without_loss_or_repeats(spark, sf001):
     from pyspark.sql import functions as F
 
     from authwatch.operators import ingest, reports
-    from authwatch.plans.workspace import fresh_dir
+    from authwatch.workspace import fresh_dir
     from authwatch.streaming import jobs as streams
 
     feed = load(spark, sf001, "login_feed")
@@ -76,7 +76,7 @@ def test_streams_resume_from_checkpoint_without_loss_or_repeats(spark, sf001):
 
 def test_stream_listings_reach_the_blacklist_and_summary_sink(spark, sf001):
     from authwatch.operators import reports
-    from authwatch.plans.workspace import fresh_dir
+    from authwatch.workspace import fresh_dir
     from authwatch.sources.tables import stream_path
     from authwatch.streaming import jobs as streams
 
@@ -105,7 +105,7 @@ def test_stream_listings_reach_the_blacklist_and_summary_sink(spark, sf001):
 def test_blacklist_match_stream_keeps_one_dedupe_state(spark, sf001):
     from authwatch.sources.tables import stream_path
     from authwatch.streaming import jobs as streams
-    from authwatch.plans.workspace import fresh_dir
+    from authwatch.workspace import fresh_dir
 
     q = streams.start_blacklist_match(
         spark, stream_path(sf001, "login_feed"), load(spark, sf001, "users"), load(spark, sf001, "ip_blacklist"),
