@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from authwatch.llm.byte_pairs import MAX_REMEMBERED, byte_characters
+from authwatch.llm.tables import portions
 
 #: Prices of a cut, in tokens of padding.
 SENTENCE_CUT = 8.0
@@ -195,7 +196,7 @@ def pack(
             sequence += len(cuts) - 1
             return batch
 
-        for batch in batches:
+        for batch in portions(batches, text_col):
             rows = [r + closing for r in tokenizer.encode(batch.column(1).to_pylist())]
             if not rows:
                 continue

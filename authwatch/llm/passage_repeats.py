@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from authwatch.llm.groups import whole_groups
+from authwatch.llm.tables import portions
 from authwatch.workspace import settle
 from authwatch.llm.words import STEP, WordHashes, mix, run_hashes
 
@@ -115,7 +116,7 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _places(texts: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in portions(batches, "text"):
             text, start, windows, anchor, content = stretches(*known.of(batch["text"].to_pylist()), window)
             ids, rows = (batch[c].to_numpy()[text] for c in ("id", "row"))
             columns = [anchor.view(np.int64), content.view(np.int64), ids, rows, start.astype(np.int32), windows.astype(np.int32)]
@@ -130,7 +131,7 @@ def _contents(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in portions(batches, "text"):
             words, starts = known.of(batch["text"].to_pylist())
             out: list[tuple] = []
             for i, row, first, wants in zip(
@@ -237,7 +238,7 @@ def cut_repeats(documents: DataFrame, window: int = 50, id_col: str = "doc_id",
         return b"".join(left).decode(), words, words - len(left)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, text_col):
             done = [cut(t, w) for t, w in zip(batch[text_col].to_pylist(), batch["passage_cuts"].to_pylist())]
             new = [pa.array([d[k] for d in done], kind) for k, kind in enumerate((pa.string(), pa.int64(), pa.int64()))]
             columns = [new[0] if c == text_col else batch[c] for c in kept]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from authwatch.llm.groups import compare_cells, components, into_cells
+from authwatch.llm.tables import portions
 from authwatch.workspace import settle
 from authwatch.llm.words import WordHashes, mix, run_hashes
 
@@ -60,7 +61,7 @@ def _signed(documents: DataFrame, id_col: str, text_col: str, size: int) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         seeds = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
-        for batch in batches:
+        for batch in portions(batches, text_col):
             flat, starts = known.of(batch[1].to_pylist())
             ids, sums, marks = [], [], []
             for i, a, b in zip(batch[0].to_pylist(), starts[:-1].tolist(), starts[1:].tolist()):
@@ -176,7 +177,7 @@ def near_duplicate_classes(
 
     def itemize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in portions(batches, "text"):
             flat, starts = known.of(batch["text"].to_pylist())
             items = [shingles(flat[a:b], size).tobytes() for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["component"], batch["weight"], pa.array(items, pa.binary())], names)

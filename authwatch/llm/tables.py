@@ -1,10 +1,31 @@
-"""Reading the tables of a data folder."""
+"""Reading the tables of a data folder, and their texts in bounded portions."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def portions(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in portions of about ``max_bytes`` of text in ``column``.
+
+    What a worker derives from a text takes many times its size, so it works on
+    a portion at a time.  A longer text is a portion of its own.
+    """
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            before = sizes[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(sizes, before + max_bytes, "right")))
+            yield batch.slice(at, end - at)
+            at = end

@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from authwatch.llm.tables import portions
+
 #: Distinct words a task remembers before it starts afresh.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 400_000
 
 
 @dataclass
@@ -95,7 +97,7 @@ def count_tokens(documents: DataFrame, model: Unigrams, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
-        for batch in batches:
+        for batch in portions(batches, text_col):
             if len(known) > MAX_REMEMBERED:
                 known = {}
             rows = [t.encode().split() if t else [] for t in batch[1].to_pylist()]

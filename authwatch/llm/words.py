@@ -9,7 +9,7 @@ import xxhash
 STEP = np.uint64(0x9E3779B97F4A7C15)
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 #: Distinct words a task remembers before it starts afresh.
-MAX_REMEMBERED = 2_000_000
+MAX_REMEMBERED = 500_000
 
 
 class WordHashes(dict):
