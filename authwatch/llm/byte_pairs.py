@@ -30,7 +30,7 @@ PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Unicode's White_Space characters, as a regular-expression class.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Pieces whose encodings a task remembers before it starts afresh.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 300_000
 
 
 def byte_characters() -> list[str]:
@@ -217,7 +217,7 @@ def encode(df: DataFrame, vocab: Vocabulary, text_col: str = "text", ids_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocab)
-        for batch in portions(batches, text_col, 16 << 20):
+        for batch in portions(batches, text_col):
             rows = encoder.encode(batch.column(text_col).to_pylist())
             offsets = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype(np.int32)
             ids = pa.array(np.frombuffer(b"".join(rows), np.int32))

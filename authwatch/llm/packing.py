@@ -196,7 +196,7 @@ def pack(
             sequence += len(cuts) - 1
             return batch
 
-        for batch in portions(batches, text_col):
+        for batch in portions(batches, text_col, 8 << 20):
             rows = [r + closing for r in tokenizer.encode(batch.column(1).to_pylist())]
             if not rows:
                 continue

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from authwatch.llm.tables import portions
 
 #: Distinct words a task remembers before it starts afresh.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 300_000
 
 
 @dataclass
