@@ -214,8 +214,8 @@ def cut_repeats(documents: DataFrame, window: int = 50, id_col: str = "doc_id",
         "shared-passages",
     )
     open_places = known.where("not whole").select("anchor", "row", "start", "windows", "surroundings").distinct()
-    few = _by_tree(_contents(texts.distinct(), open_places.where(F.col("surroundings") <= GROUP_ROWS), window), window)
-    many = _by_window(_contents(texts.distinct(), open_places.where(F.col("surroundings") > GROUP_ROWS), window), window)
+    few = _by_tree(_contents(texts, open_places.where(F.col("surroundings") <= GROUP_ROWS), window), window)
+    many = _by_window(_contents(texts, open_places.where(F.col("surroundings") > GROUP_ROWS), window), window)
     ranges = known.where("whole").select("row", "start", "windows").unionByName(few).unionByName(many)
     cuts = ranges.groupBy(F.col("row").alias("passage_row")).agg(F.collect_list(F.struct("start", "windows")).alias("passage_cuts"))
 
