@@ -99,7 +99,7 @@ def half_up_ratio(num: Column, den: Column, scale: int) -> Column:
     """
     factor = 10**scale
     q = (F.lit(2 * factor) * num.cast("long") + den.cast("long")).cast("decimal(38,0)")
-    q = F.floor(q / (F.lit(2) * den.cast("long")).cast("decimal(38,0)"))
+    q = F.call_function("div", q, (F.lit(2) * den.cast("long")).cast("decimal(38,0)"))
     return (q.cast("double") / F.lit(float(factor)))
 
 

@@ -71,6 +71,24 @@ def listed_ip_logins(logins: DataFrame, blacklist: DataFrame) -> DataFrame:
     return once.join(listed_keys(blacklist), lower_ip() == F.col("_listed"), "left_semi")
 
 
+def blacklisted_attempts_by_day(logins: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Per event date in ``logins``, the failures from listed addresses:
+    ``day, attempts, attempts_after_listing``.
+
+    The last column counts those at or after the earliest known listing of
+    their address, and so shows whether listing stops attacks.
+    """
+    listed = blacklist.groupBy(lower_ip().alias("_listed")).agg(F.min("date_added").alias("_since"))
+    once = logins_once(logins).select(F.to_date("event_time").alias("day"), "event_time", "status", lower_ip().alias("_ip"))
+    attempt = (F.col("status") == "failure") & F.col("_listed").isNotNull()
+    late = attempt & (F.col("event_time") >= F.col("_since"))
+    return (
+        once.join(listed, F.col("_ip") == F.col("_listed"), "left")
+        .groupBy("day")
+        .agg(F.count_if(attempt).alias("attempts"), F.count_if(late).alias("attempts_after_listing"))
+    )
+
+
 def alert_source_ips(alerts: DataFrame, logins: DataFrame) -> DataFrame:
     """Each alert with a known login, with that login's stored address."""
     sources = logins.select("log_id", "ip_address").dropDuplicates(["log_id"])

@@ -279,13 +279,18 @@ def scheduled_scans(
     equi-join over time slices: each failure is expanded to the slices its
     interval touches, so no pair outside a shared slice is ever formed.  The
     run table is broadcast only when its size is checked to be small.
+    Intervals are cut to the range of the runs first, so a login dated far in
+    the future takes no more slices than any other.
     """
     w = interval(window)
+    first, last = scan_runs.agg(F.min("as_of"), F.max("as_of")).first()
+    if first is None:
+        first = last = datetime(1970, 1, 1)
     failures = (
         logins.filter(F.col("status") == "failure")
         .select("log_id", "user_id", "event_time", "ingest_time")
-        .withColumn("_from", clock())
-        .withColumn("_to", F.col("event_time") + w)
+        .withColumn("_from", F.greatest(clock(), ntz_literal(first)))
+        .withColumn("_to", F.least(F.col("event_time"), ntz_literal(last)) + w)
         .filter(F.col("_from") <= F.col("_to"))
         .withColumn(
             "_slice",

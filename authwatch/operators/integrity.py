@@ -245,8 +245,8 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str, parent_key: str |
 
 def orphan_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
     """``log_id, user_id`` of logins whose user is not in users."""
-    once = once_per_log(logins.select("log_id", "user_id"), ["user_id"])
-    return once.join(users.select("user_id"), "user_id", "left_anti").select("log_id", "user_id")
+    lost = logins.select("log_id", "user_id").join(users.select("user_id"), "user_id", "left_anti")
+    return lost.dropDuplicates(["log_id"]).select("log_id", "user_id")
 
 
 def orphan_alerts(alerts: DataFrame, logins: DataFrame) -> DataFrame:

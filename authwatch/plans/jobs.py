@@ -209,6 +209,11 @@ def fail_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fail_spike(load(spark, data_dir, "logins"))
 
 
+def blacklisted_attempts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed logins from listed addresses per day, in all and after listing."""
+    return blacklist.blacklisted_attempts_by_day(load(spark, data_dir, "logins"), load(spark, data_dir, "ip_blacklist"))
+
+
 def top_risky_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user with the most failures."""
     return reports.top_risky_users(load(spark, data_dir, "logins"))

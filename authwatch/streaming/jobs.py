@@ -15,6 +15,8 @@ Each ``start_*`` function returns the running ``StreamingQuery``; pass
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,8 +38,6 @@ from authwatch.plans import cascade
 from authwatch.plans.store import TableStore
 from authwatch.schemas import ALERTS, CASCADE_ALERTS, LOGIN_FEED, LOGINS
 
-FEED_DEDUPE_DELAY = "1 hour"
-
 MATCH_SCHEMA = StructType(
     [
         StructField("user_id", LongType()),
@@ -67,18 +67,12 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     return reader.parquet(path)
 
 
-def distinct_feed(feed: DataFrame, delay: str = FEED_DEDUPE_DELAY) -> DataFrame:
+def distinct_feed(feed: DataFrame) -> DataFrame:
     """Exact feed repeats once, even across micro-batches.
 
-    The watermark runs on a zoned copy of ingest_time (watermarks need a
-    zoned timestamp), so the dedupe state is evicted once the feed has moved
-    ``delay`` past a row."""
-    return (
-        feed.withColumn("_wm", F.col("ingest_time").cast("timestamp"))
-        .withWatermark("_wm", delay)
-        .dropDuplicatesWithinWatermark(FEED_COLUMNS)
-        .drop("_wm")
-    )
+    Collectors may deliver hours late, so there is no watermark: it would drop
+    late rows, not only repeats.  The seen rows stay in the state store."""
+    return feed.dropDuplicates(FEED_COLUMNS)
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, batch_fn=None, **sink) -> StreamingQuery:
@@ -203,8 +197,14 @@ def start_summary(
     user and per address and the number of distinct logins from the login
     stream (log ids once, via the state store), the number of alerts from
     the alert stream.  Each micro-batch appends its partial counts under its
-    batch id; every login trigger rewrites the ``summary`` row from them
-    (``summary_from_store`` gives the same row on demand)."""
+    batch id; every trigger of either stream rewrites the ``summary`` row from
+    them (``summary_from_store`` gives the same row on demand)."""
+    one_at_a_time = threading.Lock()
+
+    def refresh() -> None:
+        with one_at_a_time:
+            summary_from_store(store).write.mode("overwrite").parquet(store.table_path("summary"))
+
     logins = read_stream(spark, logins_path, LOGINS).dropDuplicates(["log_id"])
     alerts = read_stream(spark, alerts_path, ALERTS)
 
@@ -215,12 +215,11 @@ def start_summary(
             F.when(F.col("status") == "failure", 1).otherwise(0).alias("failures"),
         ).groupBy("user_id", "ip_address").agg(F.count(F.lit(1)).alias("logins"), F.sum("failures").alias("failures"))
         store.write("summary_logins", name, partial)
-        # The summary row itself is refreshed by the login stream only, so two
-        # queries never overwrite one folder at the same time.
-        summary_from_store(store).write.mode("overwrite").parquet(store.table_path("summary"))
+        refresh()
 
     def each_alert(batch: DataFrame, batch_id: int) -> None:
         store.write("summary_alerts", f"s{batch_id:012d}", batch.agg(F.count(F.lit(1)).alias("alerts")))
+        refresh()
 
     q1 = _start(logins, checkpoints[0], available_now, each_login)
     q2 = _start(alerts, checkpoints[1], available_now, each_alert)

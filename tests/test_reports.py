@@ -90,7 +90,8 @@ def test_half_up_ratio_is_exact(spark):
 
     from authwatch.functions import half_up_ratio
 
-    pairs = [(f, n) for n in range(1, 400, 7) for f in range(0, n + 1, 3)] + [(23, 160), (1, 51), (1, 8), (5, 16)]
+    pairs = [(f, n) for n in range(1, 400, 7) for f in range(0, n + 1, 3)] + [
+        (23, 160), (1, 51), (1, 8), (5, 16), (333_351, 1_000_003), (29_412_510, 50_000_017)]
     df = spark.createDataFrame(pairs, "f long, n long")
     got = df.select("f", "n", half_up_ratio(F.col("f") * 100, F.col("n"), 2).alias("pct"),
                     half_up_ratio(F.col("f"), F.col("n"), 4).alias("rate")).collect()

@@ -112,4 +112,41 @@ def test_blacklist_match_stream_keeps_one_dedupe_state(spark, sf001):
         fresh_dir(spark, "match-out"), fresh_dir(spark, "match-ckpt"), available_now=True)
     q.awaitTermination()
     plan = q.lastProgress["stateOperators"]
-    assert [op["operatorName"] for op in plan] == ["dedupeWithinWatermark"]
+    assert [op["operatorName"] for op in plan] == ["dedupe"]
+
+
+def test_late_files_lose_nothing_and_repeats_count_once(spark, sf0001):
+    """Rows made up for the test: the second file is hours late, the third repeats a row of the first."""
+    from datetime import datetime, timedelta
+
+    from authwatch.schemas import LOGIN_FEED
+    from authwatch.streaming import jobs as streams
+    from authwatch.workspace import fresh_dir
+
+    user = load(spark, sf0001, "users").first().user_id
+    start = datetime(2026, 3, 2, 12)
+    rows = [(user, start + timedelta(minutes=m), "192.0.2.7", "success", start + timedelta(minutes=m)) for m in range(3)]
+    late = [(u, e - timedelta(hours=9), ip, s, i - timedelta(hours=9)) for u, e, ip, s, i in rows]
+    landing, store = fresh_dir(spark, "landing"), jobs._store(spark, sf0001, "late")
+    checkpoint = fresh_dir(spark, "ckpt-late")
+    for number, part in enumerate((rows, late, [rows[1]])):
+        spark.createDataFrame(part, LOGIN_FEED).coalesce(1).write.parquet(f"{landing}/file={number}")
+        streams.start_ingest(spark, landing, store, checkpoint, available_now=True).awaitTermination()
+    stored = sorted(r.event_time for r in store.read_written("logins").collect())
+    assert stored == sorted(r[1] for r in [*rows, *late])
+
+
+def test_summary_follows_alerts_without_new_logins(spark, sf0001):
+    from authwatch.streaming import jobs as streams
+    from authwatch.workspace import fresh_dir
+
+    logins, alerts = fresh_dir(spark, "logins"), fresh_dir(spark, "alerts")
+    load(spark, sf0001, "logins").write.parquet(logins)
+    some = load(spark, sf0001, "alerts")
+    store = jobs._store(spark, sf0001, "summary")
+    checkpoints = fresh_dir(spark, "ckpt-l"), fresh_dir(spark, "ckpt-a")
+    for expected in (some.count(), 2 * some.count()):
+        some.write.mode("append").parquet(alerts)
+        for query in streams.start_summary(spark, logins, alerts, store, checkpoints, available_now=True):
+            query.awaitTermination()
+        assert spark.read.parquet(store.table_path("summary")).first().total_alerts == expected
