@@ -162,8 +162,8 @@ def near_duplicate_classes(
     smallest id that links lead to) and ``kept`` (it is that id itself).  Words
     are runs of characters other than ASCII white space.  Texts without words
     link with nothing; a text of fewer than ``size`` words is one n-gram.
-    Repeated ids count once, each with all of its texts; rows without an id are
-    left out.  Texts with equal sets are compared once for all of them.
+    Repeated rows count once, and rows that share an id should share their text;
+    rows without an id are left out.  Texts with equal sets are compared once for all of them.
     """
     signed = settle(_signed(documents, id_col, text_col, size), "signatures")
     texts = signed.groupBy("set1", "set2").agg(
@@ -184,7 +184,7 @@ def near_duplicate_classes(
 
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     members = alike.join(texts.select("id", "weight"), "id").join(source, "id").select("id", "component", "weight", "text")
-    members = members.mapInArrow(itemize, schema)
+    members = members.dropDuplicates(["id"]).mapInArrow(itemize, schema)
     sizes = alike.groupBy("component").agg(F.count("*").alias("size"))
     links = settle(compare_cells(into_cells(members, "component", "id", sizes, CELL_ROWS), _similar(similarity)), "similar")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))

@@ -124,7 +124,7 @@ def test_token_counts_match_word_by_word_scoring(spark):
     def plain(word: bytes) -> int:
         best = [(0.0, 0)]
         for end in range(1, len(word) + 1):
-            options = [(best[a][0] + model.scores[word[a:end]], best[a][1] + 1) for a in range(end) if word[a:end] in model.scores]
+            options = [(best[a][0] + model.scores[word[a:end]], best[a][1] + 1) for a in range(max(0, end - 3), end) if word[a:end] in model.scores]
             best.append(max(options, key=lambda o: o[0]))
         return best[-1][1]
 
