@@ -11,8 +11,12 @@ that arrive later.  It is computed exactly as a running sum of marks: each
 failure adds +1 at its arrival (if it is inside the window when it arrives)
 and -1 when it leaves the window (``event_time + window``).  Sorted by time,
 arrivals before departures, then arrival order, the running sum at a
-failure's arrival is the count the rule compares with the threshold.  The sum
-is taken with ``running_totals``, so a hot user or address is spread over
+failure's arrival is the count the rule compares with the threshold.
+
+Where rows arrive at their own event time, each is counted for just
+``window`` and ``recent_counts`` needs one exchange.  With a separate arrival
+clock a row dated ahead counts for any length of time, so ``window_counts``
+takes the sum with ``running_totals``.  Both spread a hot user or address over
 many tasks by time slice.
 """
 
@@ -24,14 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.functions import clock, interval, lower_ip, minute_slice, ntz_literal
-from authwatch.operators.shared import (
-    HOT_KEY_ROWS,
-    flag_hot_keys,
-    hot_slice,
-    logins_once,
-    running_totals,
-    sized_broadcast,
-)
+from authwatch.operators.shared import SLICE_MINUTES, logins_once, recent_counts, running_totals
 from authwatch.schemas import (
     BLACKLIST_REASON,
     BRUTE_FORCE_DESCRIPTION,
@@ -42,8 +39,6 @@ from authwatch.workspace import settle
 
 TEN_MINUTES = timedelta(minutes=10)
 THIRTY_MINUTES = timedelta(minutes=30)
-# Width of the time slices that split one key's rows across tasks.
-SLICE_MINUTES = 60
 
 ALERT_COLUMNS = ["log_id", "user_id", "alert_type", "severity", "description", "created_at"]
 
@@ -55,18 +50,14 @@ def window_counts(
     expire_from: str,
     seq: str,
     window: timedelta,
-    slice_minutes: int,
-    hot_rows: int = HOT_KEY_ROWS,
+    slice_minutes: int = SLICE_MINUTES,
 ) -> DataFrame:
     """Count, at each row's arrival, rows of its key that arrived no later
     (in ``(arrive, seq)`` order) and whose ``expire_from`` is at least the
     arrival time minus ``window``.  Returns the rows with a ``hits`` column.
 
     Rows sharing ``seq`` are copies of one row and count once; they are
-    removed inside the exchange that the running total needs anyway.  Keys
-    with at least ``hot_rows`` rows are cut into one-minute slices instead
-    of ``slice_minutes`` ones, so even a key holding a large share of all
-    rows is spread thinly over tasks.
+    removed inside the exchange that the running total needs anyway.
     """
     w = interval(window)
     live = (F.col(expire_from) + w) >= F.col(arrive)
@@ -84,11 +75,9 @@ def window_counts(
         ),
     )
     cols = rows.columns
-    flagged = flag_hot_keys(rows, [key], hot_rows)
-    marks = flagged.select(*cols, "_hot", F.inline(F.filter(F.array(mark, leave), lambda m: m.isNotNull())))
-    marks = marks.withColumn("_slice", hot_slice("_t", slice_minutes)).drop("_hot")
+    marks = rows.select("*", F.inline(F.filter(F.array(mark, leave), lambda m: m.isNotNull())))
     counted = running_totals(
-        marks,
+        marks.withColumn("_slice", minute_slice("_t", slice_minutes)),
         keys=[key],
         order=["_t", "_kind", seq],
         slice_col="_slice",
@@ -155,9 +144,11 @@ def bruteforce_alerts_event_clock(
 ) -> DataFrame:
     """The brute-force rule with one clock: each failure arrives at its own
     event time, so arrival order is ``(event_time, log_id)``."""
-    return bruteforce_alerts(
-        logins.withColumn("ingest_time", F.col("event_time")), threshold, window, slice_minutes
-    )
+    failures = logins.filter((F.col("status") == "failure") & F.col("event_time").isNotNull())
+    failures = failures.select("log_id", "user_id", "event_time")
+    hits = recent_counts(failures, "user_id", "event_time", "log_id", window, slice_minutes)
+    alerting = hits.filter(F.col("hits") >= threshold).withColumn("created_at", F.col("event_time"))
+    return brute_force_rows(alerting).select(*ALERT_COLUMNS)
 
 
 def listings_from_alerts(events: DataFrame, seq: str, threshold: int, window: timedelta, slice_minutes: int) -> DataFrame:
@@ -166,7 +157,7 @@ def listings_from_alerts(events: DataFrame, seq: str, threshold: int, window: ti
     ``events`` has ``ip_key`` (lower-cased address), ``created_at`` and the
     tie-breaking column ``seq``; arrival order is ``(created_at, seq)``.
     """
-    hits = window_counts(events, "ip_key", "created_at", "created_at", seq, window, slice_minutes)
+    hits = recent_counts(events, "ip_key", "created_at", seq, window, slice_minutes)
     return (
         hits.filter(F.col("hits") >= threshold)
         .groupBy("ip_key")
@@ -192,7 +183,8 @@ def alert_addresses(alerts: DataFrame, logins: DataFrame) -> DataFrame:
     # dedupe of their own.
     sources = logins.select("log_id", lower_ip().alias("ip_key"))
     joined = counted.join(sources, "log_id").select("alert_id", "created_at", "ip_key")
-    return joined.dropDuplicates(["alert_id"])
+    # The time is part of the key so that a look-back on it reaches the scan.
+    return joined.dropDuplicates(["alert_id", "created_at"])
 
 
 def auto_blacklist(
@@ -277,8 +269,7 @@ def scheduled_scans(
     A failure counts for the runs whose as_of lies in
     ``[clock, event_time + window]``.  Runs and failures meet on an
     equi-join over time slices: each failure is expanded to the slices its
-    interval touches, so no pair outside a shared slice is ever formed.  The
-    run table is broadcast only when its size is checked to be small.
+    interval touches, so no pair outside a shared slice is ever formed.
     Intervals are cut to the range of the runs first, so a login dated far in
     the future takes no more slices than any other.
     """
@@ -298,7 +289,7 @@ def scheduled_scans(
         )
     )
     runs = scan_runs.select("run_id", "as_of").withColumn("_slice", minute_slice("as_of", slice_minutes))
-    matched = failures.join(sized_broadcast(runs), "_slice").filter(
+    matched = failures.join(runs, "_slice").filter(
         (F.col("as_of") >= F.col("_from")) & (F.col("as_of") <= F.col("_to"))
     )
     grouped = (

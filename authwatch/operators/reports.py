@@ -13,11 +13,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from authwatch.functions import failure_flag, half_up_ratio, interval, lower_ip
-from authwatch.operators.shared import HOT_KEY_ROWS, flag_hot_keys, hot_slice, logins_once, running_totals
-from authwatch.workspace import settle
+from authwatch.functions import failure_flag, half_up_ratio, lower_ip, minute_slice
+from authwatch.operators.shared import SLICE_MINUTES, logins_once, recent_counts, running_totals
 
-SLICE_MINUTES = 60
+# Row numbers per block of one user's logins in ``fail_spike``.
+BLOCK_ROWS = 8192
 
 
 def security_overview(logins: DataFrame, alerts: DataFrame, users: DataFrame) -> DataFrame:
@@ -134,75 +134,54 @@ def security_summary(logins: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def fail_trend(
-    logins: DataFrame, window: timedelta = timedelta(minutes=10), hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def fail_trend(logins: DataFrame, window: timedelta = timedelta(minutes=10)) -> DataFrame:
     """For every login, the number of its user's logins (either status) with
     event_time in ``[event_time - window, event_time]``, same-second peers
     included.
 
-    Each login enters a running sum at its event time and leaves it
-    ``window`` later (departures after arrivals at equal times, so the lower
-    edge is inclusive).  The running sum is split by time slice, so a hot
-    user is spread over many tasks, and repeated log ids are dropped inside
-    its exchange.  Peers of one second share a slice, so the count of a login
-    is the largest running sum among its second's arrivals, taken by a window
-    on the partitioning already in place.
+    Peers of one second share a time slice, so the count of a login is the
+    largest of its second's running counts, taken by a window on the
+    partitioning already in place.
     """
-    w = interval(window)
-    flagged = flag_hot_keys(logins.select("log_id", "user_id", "event_time", "status"), ["user_id"], hot_rows)
-    marks = flagged.select(
-        "log_id", "user_id", "event_time", "status", "_hot",
-        F.inline(
-            F.array(
-                F.struct(F.col("event_time").alias("_t"), F.lit(0).alias("_kind"), F.lit(1).alias("_delta")),
-                F.struct((F.col("event_time") + w).alias("_t"), F.lit(1).alias("_kind"), F.lit(-1).alias("_delta")),
-            )
-        ),
-    ).withColumn("_slice", hot_slice("_t", SLICE_MINUTES)).drop("_hot")
-    counted = running_totals(
-        marks, ["user_id"], ["_t", "_kind", "log_id"], "_slice", {"_running": F.col("_delta")},
-        distinct_on=["_kind", "log_id"],
-    ).filter(F.col("_kind") == 0)
-    peers = Window.partitionBy("user_id", "_slice", "_t")
-    return counted.select(
-        "log_id", "user_id", "event_time", "status",
-        F.max("_running").over(peers).alias("rolling_fail_10min"),
+    rows = logins.select("log_id", "user_id", "event_time", "status")
+    peers = Window.partitionBy("user_id", "_slice", "event_time")
+    return recent_counts(rows, "user_id", "event_time", "log_id", window).select(
+        *rows.columns, F.max("hits").over(peers).alias("rolling_fail_10min")
     )
 
 
-def fail_spike(logins: DataFrame, preceding: int = 50, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def fail_spike(logins: DataFrame, preceding: int = 50) -> DataFrame:
     """For every login, the size of its frame (it and up to ``preceding``
     earlier logins of its user in (event_time, log_id) order) and the failure
     share in it, rounded half up to four decimals.
 
-    Row numbers and cumulative failures come from ``running_totals`` (repeated
-    log ids dropped inside its exchange) and are checkpointed once; the
-    failures before the frame are then looked up by an equi-join on
-    (user_id, row number - frame size), so no window holds a whole user and
-    the running totals are not computed twice.
+    ``running_totals`` numbers each user's logins and sums their failures.  The
+    numbers are cut into blocks, the end of each block is copied into the next
+    one, and the failures before a frame are looked up inside the block, so no
+    window holds a whole user.
     """
-    rows = flag_hot_keys(logins.select("log_id", "user_id", "event_time", "status"), ["user_id"], hot_rows)
-    ranked = settle(running_totals(
-        rows.withColumn("_slice", hot_slice("event_time", SLICE_MINUTES)).drop("_hot"),
+    size = preceding + 1
+    rows = logins.select("log_id", "user_id", "event_time", "status")
+    ranked = running_totals(
+        rows.withColumn("_slice", minute_slice("event_time", SLICE_MINUTES)),
         ["user_id"],
         ["event_time", "log_id"],
         "_slice",
         {"_rn": F.lit(1), "_cf": failure_flag()},
         distinct_on=["log_id"],
-    ), "ranked-logins")
-    size = preceding + 1
-    before = ranked.select("user_id", (F.col("_rn") + size).alias("_rn"), F.col("_cf").alias("_cf_before"))
-    framed = ranked.join(before, ["user_id", "_rn"], "left")
+    )
+    own, last = (F.floor(n / max(BLOCK_ROWS, size)) for n in (F.col("_rn"), F.col("_rn") + size))
+    blocks = ranked.withColumn("_own", own).withColumn("_block", F.explode(F.array_distinct(F.array(own, last))))
+    before = F.lag("_cf", size, 0).over(Window.partitionBy("user_id", "_block").orderBy("_rn"))
     count = F.least(F.col("_rn"), F.lit(size))
-    fails = F.col("_cf") - F.coalesce(F.col("_cf_before"), F.lit(0))
-    return framed.select(
-        "log_id",
-        "user_id",
-        "event_time",
-        "status",
-        count.cast("long").alias("fail_count_window"),
-        half_up_ratio(fails, count, 4).alias("avg_fail_rate"),
+    return (
+        blocks.withColumn("_fails", F.col("_cf") - before)
+        .filter(F.col("_own") == F.col("_block"))
+        .select(
+            *rows.columns,
+            count.cast("long").alias("fail_count_window"),
+            half_up_ratio(F.col("_fails"), count, 4).alias("avg_fail_rate"),
+        )
     )
 
 

@@ -1,25 +1,23 @@
 """Building blocks shared by the operators.
 
 ``logins_once`` and ``once_per_log`` remove logins that were loaded twice;
-``running_totals`` computes per-key running sums that stay parallel when one
-key holds a large share of the rows; ``sized_broadcast`` broadcasts a side
-only after checking how many rows it has.
+``recent_counts`` and ``running_totals`` compute per-key running figures that
+stay parallel when one key holds a large share of the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast explicitly.
-BROADCAST_MAX_ROWS = 1_000_000
-# A key with at least this many rows is hot and gets fine time slices.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are listed (the hottest), which bounds the
-# broadcast list of hot keys.
-MAX_HOT_KEYS = 10_000
+from authwatch.functions import interval, minute_slice
+
+# Width of the time slices that split one key's rows across tasks.
+SLICE_MINUTES = 60
 
 
 def logins_once(logins: DataFrame) -> DataFrame:
@@ -38,51 +36,39 @@ def once_per_log(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.repartition(*by).dropDuplicates([*by, "log_id"])
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged and joined by shuffle (or broadcast by
-    adaptive execution when their measured size allows it).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def flag_hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    hot_rows: int = HOT_KEY_ROWS,
-    max_hot: int = MAX_HOT_KEYS,
+def recent_counts(
+    rows: DataFrame, key: str, time: str, seq: str, window: timedelta, slice_minutes: int = SLICE_MINUTES
 ) -> DataFrame:
-    """Add ``_hot``: whether the row's key is hot.
-
-    Hot keys are those with at least ``hot_rows`` rows, at most the
-    ``max_hot`` largest of them; they come from a partial aggregate and a
-    top-k, so the broadcast list has at most ``max_hot`` rows.  A bounded
-    count first checks whether the input holds ``hot_rows`` rows at all; if
-    not, no key is hot and no list is built.
+    """Add ``hits``: how many rows of the same key precede a row in
+    ``(time, seq)`` order, itself included, by at most ``window``.
+
+    Each row adds 1 at its time and takes it back after ``window``.  A row
+    still counted when the next time slice begins is carried into that slice,
+    so every slice of a key is summed alone, after a single exchange.  Slices
+    are at least as wide as the window, so no row is carried twice.  Rows
+    sharing ``seq`` are copies and count once; they are dropped inside the same
+    exchange.
+
+    The slice stays in the result as ``_slice``: rows of one key and time share
+    it, so a further window by (key, _slice) needs no exchange.
     """
-    keys = list(keys)
-    if df.limit(hot_rows).count() < hot_rows:
-        # Fewer rows than the threshold in all: no key can be hot.
-        return df.withColumn("_hot", F.lit(False))
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") >= hot_rows)
-    # Ties are broken by key, so every evaluation of the list picks the same
-    # keys and a key is sliced alike wherever the list is used.
-    ranked = counts.orderBy(F.col("_rows").desc(), *[F.col(k).asc() for k in keys])
-    hot = ranked.limit(max_hot).select(*keys, F.lit(True).alias("_hot"))
-    flagged = df.join(F.broadcast(hot), keys, "left")
-    return flagged.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
-
-
-def hot_slice(time_col: str, coarse_minutes: int, fine_minutes: int = 1) -> Column:
-    """Time slice of a row flagged by ``flag_hot_keys``: ``fine_minutes``
-    wide for hot keys, ``coarse_minutes`` otherwise.  A key is either hot or
-    not, so its slices grow with time, as ``running_totals`` requires."""
-    from authwatch.functions import minute_slice
-
-    return F.when(F.col("_hot"), minute_slice(time_col, fine_minutes)).otherwise(
-        minute_slice(time_col, coarse_minutes)
+    width = max(slice_minutes, ceil(window / timedelta(minutes=1)))
+    until = F.col(time) + interval(window)
+    own, last = minute_slice(time, width), minute_slice(until, width)
+
+    def mark(in_slice: Column, at: Column, kind: int, delta: int) -> Column:
+        return F.struct(in_slice.alias("_slice"), at.alias("_t"), F.lit(kind).alias("_kind"), F.lit(delta).alias("_delta"))
+
+    carried = F.when(last > own, mark(last, F.col(time), -1, 1))
+    marks = F.array(mark(own, F.col(time), 0, 1), carried, mark(last, until, 1, -1))
+    running = Window.partitionBy(key, "_slice").orderBy("_t", "_kind", seq).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.select("*", F.inline(F.filter(marks, lambda m: m.isNotNull())))
+        .repartition(key, "_slice")
+        .dropDuplicates([key, "_slice", "_kind", seq])
+        .withColumn("hits", F.sum("_delta").over(running))
+        .filter(F.col("_kind") == 0)
+        .select(*rows.columns, "_slice", "hits")
     )
 
 
@@ -112,34 +98,33 @@ def running_totals(
     Adds one column per entry of ``totals``.
     """
     keys = list(keys)
-    part = [*keys, slice_col]
     names = list(totals)
-    base = df.select("*", *[totals[n].alias(f"_v_{n}") for n in names])
-    vals = base.repartition(*part)
+    # One struct holds the key and slice: it is never NULL, so the join below
+    # is a plain equality and keeps the partitioning of the running sums.
+    base = df.select("*", F.struct(*keys, slice_col).alias("_part"), *[totals[n].alias(f"_v_{n}") for n in names])
+    vals = base.repartition("_part")
     if distinct_on:
-        vals = vals.dropDuplicates([*part, *distinct_on])
-        base = base.dropDuplicates([*part, *distinct_on])
+        vals = vals.dropDuplicates(["_part", *distinct_on])
+        base = base.dropDuplicates(["_part", *distinct_on])
 
-    w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    w_local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = vals.select(
         *df.columns,
+        "_part",
         *[F.sum(f"_v_{n}").over(w_local).alias(f"_l_{n}") for n in names],
     )
     # Slice totals aggregate the unshuffled rows, so map-side partial
     # aggregation shrinks this branch to one row per (key, slice) per task.
-    per_slice = base.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in names])
+    per_slice = base.groupBy("_part").agg(*[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in names])
     w_prev = (
-        Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    ).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*[F.col(f"_part.{k}") for k in keys] or [F.lit(0)])
+        .orderBy(F.col(f"_part.{slice_col}"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     offsets = per_slice.select(
-        *part,
-        *[F.coalesce(F.sum(f"_s_{n}").over(w_prev), F.lit(0)).alias(f"_o_{n}") for n in names],
+        "_part", *[F.coalesce(F.sum(f"_s_{n}").over(w_prev), F.lit(0)).alias(f"_o_{n}") for n in names]
     )
-    renamed = offsets.select(*[F.col(c).alias(f"_k_{c}") for c in part], *[f"_o_{n}" for n in names])
-    joined = local.join(renamed, [local[c].eqNullSafe(renamed[f"_k_{c}"]) for c in part], "inner")
-    return joined.select(
+    return local.join(offsets, "_part").select(
         *df.columns,
         *[(F.col(f"_l_{n}") + F.col(f"_o_{n}")).cast("long").alias(n) for n in names],
     )

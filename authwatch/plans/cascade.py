@@ -15,7 +15,6 @@ feed, and a stopped replay resumes after its last finished batch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -26,7 +25,8 @@ from authwatch.functions import clock, interval, lower_ip, ntz_literal
 from authwatch.operators import detect
 from authwatch.operators.blacklist import blacklist_additions
 from authwatch.operators.ids import assign_ids, max_id
-from authwatch.operators.ingest import ALERT_COLUMNS, ingest_login_feed, quarantine_login_feed
+from authwatch.operators.ingest import ingest_login_feed, quarantine_login_feed
+from authwatch.operators.shared import recent_counts
 from authwatch.plans.store import TableStore
 from authwatch.schemas import CASCADE_ALERTS, IP_BLACKLIST
 from authwatch.workspace import settle
@@ -37,15 +37,6 @@ CASCADE_COLUMNS = [
 ]
 
 
-@dataclass
-class CascadeResult:
-    accepted: DataFrame
-    quarantined: DataFrame
-    alerts: DataFrame
-    new_alert_rows: DataFrame
-    listings: DataFrame
-
-
 def _empty(like: DataFrame, schema: StructType, columns: list[str]) -> DataFrame:
     return like.sparkSession.createDataFrame([], schema).select(*columns)
 
@@ -112,9 +103,7 @@ def new_listings(
     # The recent alerts are few; checkpointing them keeps the joins that
     # found them from running once per branch of the window count.
     events = settle(old.unionByName(fresh), "alert-events")
-    hits = detect.window_counts(
-        events, "ip_key", "created_at", "created_at", "alert_id", window, detect.SLICE_MINUTES
-    )
+    hits = recent_counts(events, "ip_key", "created_at", "alert_id", window)
     qualified = hits.filter(F.col("_new") & (F.col("hits") >= threshold))
     return (
         qualified.groupBy("ip_key")
@@ -123,30 +112,6 @@ def new_listings(
     )
 
 
-def detect_cascade(
-    feed: DataFrame,
-    logins: DataFrame,
-    users: DataFrame,
-    alerts: DataFrame,
-    blacklist: DataFrame,
-    first_log_id: int | None = None,
-) -> CascadeResult:
-    """Run the cascade on one feed batch against the stored tables, lazily
-    (``run_batch`` is the version that writes)."""
-    accepted = ingest_login_feed(feed, logins, users, first_log_id)
-    quarantined = quarantine_login_feed(feed, users)
-    raised = number_alerts(feed_alerts(accepted, logins), alerts)
-    history = alert_events(alerts, logins.unionByName(accepted))
-    listings = new_listings(history, raised)
-    return CascadeResult(
-        accepted=accepted,
-        quarantined=quarantined,
-        alerts=raised,
-        new_alert_rows=raised.select(*ALERT_COLUMNS),
-        listings=blacklist_additions(blacklist, listings),
-    )
-
-
 def number_alerts(raised: DataFrame, alerts: DataFrame, start: int | None = None) -> DataFrame:
     """Give new alerts ids after ``start`` (by default the largest stored
     alert_id), in (created_at, log_id) order."""

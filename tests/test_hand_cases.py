@@ -12,6 +12,7 @@ import datetime as dt
 import pytest
 
 from authwatch.operators import detect
+from authwatch.operators.shared import recent_counts
 from authwatch.schemas import LOGINS
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
@@ -70,12 +71,12 @@ def test_slice_width_does_not_change_results(spark, minutes):
     assert sorted(tuple(r) for r in detect.bruteforce_alerts(df, slice_minutes=minutes).collect()) == base
 
 
-def test_hot_keys_use_fine_slices_with_equal_results(spark):
+def test_one_clock_and_two_clock_counts_agree(spark):
     spec = [row for rows, _, _ in CASES.values() for row in rows]
-    df = spark.createDataFrame(rows_of(spec), LOGINS)
-    base = sorted(tuple(r) for r in detect.bruteforce_alerts(df).collect())
-    events = df.filter("status = 'failure'").withColumn("_clock", df["ingest_time"])
-    # Every user with at least two failures counts as hot here.
-    hot = detect.window_counts(events, "user_id", "_clock", "event_time", "log_id", detect.TEN_MINUTES, 60, hot_rows=2)
-    got = sorted((r.log_id, r.user_id) for r in hot.filter("hits >= 5").collect())
-    assert got == [(r[0], r[1]) for r in base]
+    df = spark.createDataFrame(rows_of(spec), LOGINS).filter("status = 'failure'")
+    both = detect.window_counts(df, "user_id", "event_time", "event_time", "log_id", detect.TEN_MINUTES)
+    expected = sorted((r.log_id, r.hits) for r in both.collect())
+    # A width below the window's is raised to it.
+    for minutes in (1, 10, 13, 1440):
+        got = recent_counts(df, "user_id", "event_time", "log_id", detect.TEN_MINUTES, minutes)
+        assert sorted((r.log_id, r.hits) for r in got.collect()) == expected

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from authwatch.operators import heavy_hitters, reports
+from authwatch.plans import jobs
 from authwatch.schemas import ALERTS, LOGINS, USERS
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
@@ -105,10 +107,17 @@ def test_half_up_ratio_is_exact(spark):
         assert r.rate == exact(r.f, r.n, 4), (r.f, r.n, r.rate)
 
 
-def test_rolling_reports_equal_with_every_user_hot(spark, sf0001):
+@pytest.mark.parametrize("preceding", [2, 50])
+def test_fail_spike_across_block_ends(spark, sf0001, monkeypatch, preceding):
     from authwatch.sources.tables import load
 
     logins = load(spark, sf0001, "logins")
-    for fn in (reports.fail_trend, reports.fail_spike):
-        base = sorted(map(tuple, fn(logins).collect()))
-        assert sorted(map(tuple, fn(logins, hot_rows=1).collect())) == base
+    whole = sorted(map(tuple, reports.fail_spike(logins, preceding).collect()))
+    monkeypatch.setattr(reports, "BLOCK_ROWS", 3)
+    assert sorted(map(tuple, reports.fail_spike(logins, preceding).collect())) == whole
+
+
+@pytest.mark.parametrize("name", ["fail_trend", "bruteforce_alerts_event_clock"])
+def test_one_clock_counts_shuffle_once(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
