@@ -194,9 +194,14 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
         "response.payload_bytes",
         "response.payload_digest",
         "response.record_type",
-        F.col("response.refers_to").alias("refers_to_record"),
+        # A response stands for itself: missing keys would all meet in one task.
+        F.coalesce("response.refers_to", "response.record_id").alias("refers_to_record"),
     )
     stored = captures.where("record_type = 'response'").select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"))
     return captures.join(stored, "refers_to_record", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("refers_to")).alias("refers_to")
     )
