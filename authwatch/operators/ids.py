@@ -22,7 +22,8 @@ from authwatch.functions import minute_slice
 from authwatch.operators.shared import running_totals
 from authwatch.workspace import settle
 
-TIE_BUCKETS = 64
+# Most tasks that rows of one order value, such as a bulk load, are spread over.
+TIE_BUCKETS = 4096
 
 
 def _slice_of(df: DataFrame, col: str) -> Column:

@@ -29,9 +29,8 @@ ALERT_COLUMNS = ["alert_id", "log_id", "alert_type", "severity", "description",
 def _classified(feed: DataFrame, users: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct feed rows with normalised values and their refusal codes.
 
-    Pass ``deduplicate=False`` when exact repeats are already removed (a
-    stream deduplicated within its watermark), so no second, unbounded dedupe
-    state is kept."""
+    Pass ``deduplicate=False`` when exact repeats are already removed, so a
+    stream keeps no second state of the rows it has seen."""
     distinct = feed.select(*FEED_COLUMNS)
     if deduplicate:
         distinct = distinct.dropDuplicates()
@@ -116,8 +115,8 @@ def assign_log_ids(feed: DataFrame, logins: DataFrame) -> DataFrame:
     return assign_ids(feed.select(*FEED_COLUMNS), "log_id", ["ingest_time"], max_id(logins, "log_id"))
 
 
-def append_alerts(alerts: DataFrame, new_alerts: DataFrame, as_of: datetime) -> DataFrame:
-    """The alerts table after an append, with no deduplication.
+def numbered_alerts(alerts: DataFrame, new_alerts: DataFrame, as_of: datetime) -> DataFrame:
+    """``new_alerts`` as rows of the alerts table, with no deduplication.
 
     An absent ``severity`` column becomes ``low`` and an absent
     ``created_at`` becomes ``as_of``; explicit NULLs stay.  New alert ids
@@ -132,8 +131,12 @@ def append_alerts(alerts: DataFrame, new_alerts: DataFrame, as_of: datetime) ->
         fill["description"] = F.lit(None).cast("string")
     completed = new_alerts.withColumns(fill) if fill else new_alerts
     completed = completed.select(*[c for c in ALERT_COLUMNS if c != "alert_id"])
-    numbered = assign_ids(completed, "alert_id", ["log_id"], max_id(alerts, "alert_id"))
-    return alerts.select(*ALERT_COLUMNS).unionByName(numbered.select(*ALERT_COLUMNS))
+    return assign_ids(completed, "alert_id", ["log_id"], max_id(alerts, "alert_id")).select(*ALERT_COLUMNS)
+
+
+def append_alerts(alerts: DataFrame, new_alerts: DataFrame, as_of: datetime) -> DataFrame:
+    """The alerts table after an append; see ``numbered_alerts``."""
+    return alerts.select(*ALERT_COLUMNS).unionByName(numbered_alerts(alerts, new_alerts, as_of))
 
 
 def _signup_reasons(users: DataFrame, signups: DataFrame) -> DataFrame:

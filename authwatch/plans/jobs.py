@@ -18,7 +18,7 @@ from authwatch.operators import blacklist, detect, heavy_hitters, ingest, integr
 from authwatch.operators.shared import logins_once
 from authwatch.plans import cascade
 from authwatch.plans.store import TableStore
-from authwatch.workspace import fresh_dir
+from authwatch.workspace import fresh_dir, settle
 from authwatch.sources import sinks
 from authwatch.sources.tables import load, read_table, stream_path, table_path
 from authwatch.streaming import jobs as streams
@@ -49,16 +49,15 @@ def auto_blacklist_from_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_failed_logins(spark: SparkSession, data_dir: str, as_of: datetime = SCAN_CLOCK) -> DataFrame:
     """The manual failure scan at ``as_of``: append its alerts to alerts
     and return the scan rows."""
-    found = detect.scan_failed_logins(load(spark, data_dir, "logins"), as_of)
+    found = settle(detect.scan_failed_logins(load(spark, data_dir, "logins"), as_of), "scan-rows")
     _append_scan_alerts(spark, data_dir, "scan", found, as_of)
     return found
 
 
 def _append_scan_alerts(spark: SparkSession, data_dir: str, name: str, found: DataFrame, as_of: datetime) -> None:
     store = _store(spark, data_dir, name)
-    stored = store.read("alerts")
-    merged = ingest.append_alerts(stored, found.select(*detect.ALERT_COLUMNS[:-1], "created_at").drop("user_id"), as_of)
-    store.write("alerts", name, merged.join(stored.select("alert_id"), "alert_id", "left_anti"))
+    offered = found.select(*detect.ALERT_COLUMNS[:-1], "created_at").drop("user_id")
+    store.write("alerts", name, ingest.numbered_alerts(store.read("alerts"), offered, as_of))
 
 
 def recent_failures(spark: SparkSession, data_dir: str, as_of: datetime = SCAN_CLOCK) -> DataFrame:
@@ -69,7 +68,7 @@ def recent_failures(spark: SparkSession, data_dir: str, as_of: datetime = SCAN_C
 def scheduled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure scan at every recorded scan time: append its alerts to
     alerts and return the scan rows."""
-    found = detect.scheduled_scans(load(spark, data_dir, "scan_runs"), load(spark, data_dir, "logins"))
+    found = settle(detect.scheduled_scans(load(spark, data_dir, "scan_runs"), load(spark, data_dir, "logins")), "scan-rows")
     _append_scan_alerts(spark, data_dir, "scheduled_scans", found, SCAN_CLOCK)
     return found
 
@@ -296,8 +295,7 @@ def append_alerts(spark: SparkSession, data_dir: str, as_of: datetime = SCAN_CLO
     offered = detect.bruteforce_alerts(load(spark, data_dir, "logins")).select(
         "log_id", "alert_type", "severity", "description"
     )
-    merged = ingest.append_alerts(store.read("alerts"), offered, as_of)
-    store.write("alerts", "new", merged.join(load(spark, data_dir, "alerts").select("alert_id"), "alert_id", "left_anti"))
+    store.write("alerts", "new", ingest.numbered_alerts(store.read("alerts"), offered, as_of))
     return store.read("alerts")
 
 
@@ -411,8 +409,7 @@ def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir, "stream_daily")
     _run(streams.start_daily_stats(spark, stream_path(data_dir, "logins"), store,
                                    fresh_dir(spark, "ckpt-daily"), available_now=True))
-    return spark.read.schema(streams.DAILY_SCHEMA).parquet(store.table_path("daily_stats")).orderBy(
-        F.col("day").desc())
+    return store.latest("daily_stats").orderBy(F.col("day").desc())
 
 
 # --- key maintenance ------------------------------------------------------
@@ -428,12 +425,13 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     the removed rows and the refused deletes; return the removed rows."""
     requests, users, logins, alerts = _maintenance_inputs(spark, data_dir)
     store = TableStore(spark, fresh_dir(spark, "deletes"))
-    kept_users, kept_logins, kept_alerts = maintenance.apply_deletes(requests, users, logins, alerts)
+    removed = settle(maintenance.cascade_delete(requests, users, logins, alerts), "removed-rows")
+    kept_users, kept_logins, kept_alerts = maintenance.apply_deletes(removed, users, logins, alerts)
     store.write("users", "deletes", kept_users)
     store.write("logins", "deletes", kept_logins)
     store.write("alerts", "deletes", kept_alerts)
     store.write("refused_deletes", "deletes", maintenance.refused_user_deletes(requests, users, logins))
-    return maintenance.cascade_delete(requests, users, logins, alerts)
+    return removed
 
 
 def refused_user_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,12 +445,13 @@ def cascade_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     skipped requests; return every login's keys before and after."""
     requests, users, logins, alerts = _maintenance_inputs(spark, data_dir)
     store = TableStore(spark, fresh_dir(spark, "rekeys"))
-    new_users, new_logins, new_alerts = maintenance.apply_rekeys(requests, users, logins, alerts)
+    folded = maintenance.fold_rekeys(requests, users, logins)
+    new_users, new_logins, new_alerts = maintenance.apply_rekeys(folded, users, logins, alerts)
     store.write("users", "rekeys", new_users)
     store.write("logins", "rekeys", new_logins)
     store.write("alerts", "rekeys", new_alerts)
-    store.write("skipped_rekeys", "rekeys", maintenance.rekey_collisions(requests, users, logins))
-    return maintenance.cascade_rekey(requests, users, logins)
+    store.write("skipped_rekeys", "rekeys", maintenance.rekey_collisions(requests, users, logins, folded))
+    return maintenance.cascade_rekey(requests, users, logins, folded)
 
 
 def rekey_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

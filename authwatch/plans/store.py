@@ -4,8 +4,9 @@ Each table lives at ``<root>/<table>/`` and every write lands in its own
 sub-folder ``batch=<id>``, written in overwrite mode: running a batch again
 replaces what it wrote before, so a retried or resumed batch never adds rows
 twice.  A table may also have a read-only base (for example the tables a
-cluster already holds); reads return the base plus every batch.  A batch is
-finished once its marker file exists; markers are written last.
+cluster already holds); reads return the base plus every batch that is
+written in full.  A batch that spans several tables is finished once its marker
+file exists; markers are written last.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from authwatch.schemas import TABLES
 
@@ -30,6 +31,7 @@ class TableStore:
         self.root = root
         self.bases = dict(bases or {})
         self.schemas = {**TABLES, **(schemas or {})}
+        self._published: dict[str, list[str]] = {}
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -90,19 +92,15 @@ class TableStore:
         return int(value) if value is not None else 0
 
     def read(self, table: str, exclude: str | None = None) -> DataFrame:
-        """The base of ``table`` (if any) plus every batch written to it,
-        leaving out batch ``exclude`` (a batch being rerun)."""
+        """The base of ``table`` (if any) plus every batch written to it in
+        full, leaving out batch ``exclude`` (a batch being rerun)."""
         schema = self.schemas[table]
         parts = []
         if table in self.bases:
             parts.append(self.spark.read.schema(schema).parquet(self.bases[table]))
-        written = os.path.join(self.root, table)
-        if self._exists(written):
-            with_batch = StructType([*schema.fields, StructField("batch", StringType())])
-            df = self.spark.read.schema(with_batch).option("basePath", written).parquet(written)
-            if exclude is not None:
-                df = df.filter(F.col("batch") != exclude)
-            parts.append(df.select(*schema.names))
+        written = [self.batch_path(table, b) for b in self._written(table) if b != exclude]
+        if written:
+            parts.append(self.spark.read.schema(schema).parquet(*written))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -110,6 +108,30 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
+    def _written(self, table: str) -> list[str]:
+        """The batches of ``table`` whose write has ended, in ascending order."""
+        fs, jvm = self._fs()
+        ended = fs.globStatus(jvm.org.apache.hadoop.fs.Path(self.batch_path(table, "*"), "_SUCCESS"))
+        return sorted(s.getPath().getParent().getName().removeprefix("batch=") for s in ended or [])
+
+    def publish(self, table: str, df: DataFrame) -> None:
+        """Replace a small result table as a whole; ``latest`` reads it.
+
+        Each version has its own folder, so readers always find a full one.  Of
+        the versions that this object wrote, the last two stay."""
+        versions = self._written(table)
+        path = self.batch_path(table, f"{int(versions[-1]) + 1 if versions else 0:012d}")
+        df.write.mode("overwrite").parquet(path)
+        own = self._published.setdefault(table, [])
+        own.append(path)
+        if len(own) > 2:
+            fs, jvm = self._fs()
+            fs.delete(jvm.org.apache.hadoop.fs.Path(own.pop(0)), True)
+
+    def latest(self, table: str) -> DataFrame:
+        """The newest full version of a table written by ``publish``."""
+        return self.spark.read.parquet(self.batch_path(table, self._written(table)[-1]))
+
     def table_path(self, table: str) -> str:
         return os.path.join(self.root, table)
 

@@ -5,9 +5,8 @@ as the batch cascade does: every micro-batch is one cascade batch, written
 under its batch id in overwrite mode, so a micro-batch replayed after a
 restart replaces its own output and nothing is lost or repeated.  Windows
 reach back into the stored tables with the look-back pushed into the scan.
-Deduplication across micro-batches uses Spark's state store; exact feed
-repeats are deduplicated within an ingest-time watermark, because the feed
-arrives in ingest order and copies arrive together.
+Deduplication across micro-batches uses Spark's state store, without a
+watermark, since late rows count.
 
 Each ``start_*`` function returns the running ``StreamingQuery``; pass
 ``available_now=True`` to process what is there and stop.
@@ -22,8 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     BooleanType,
-    DateType,
-    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -48,15 +45,6 @@ MATCH_SCHEMA = StructType(
         StructField("is_blacklisted", BooleanType()),
     ]
 )
-DAILY_SCHEMA = StructType(
-    [
-        StructField("day", DateType()),
-        StructField("total_logins", LongType()),
-        StructField("failures", LongType()),
-        StructField("successes", LongType()),
-        StructField("failure_rate_percent", DoubleType()),
-    ]
-)
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -184,7 +172,7 @@ def start_daily_stats(
         out = batch.withColumn(
             "failure_rate_percent", half_up_ratio(F.col("failures") * 100, F.col("total_logins"), 2)
         )
-        out.write.mode("overwrite").parquet(store.table_path("daily_stats"))
+        store.publish("daily_stats", out)
 
     return _start(_daily(logins), checkpoint, available_now, each, mode="complete")
 
@@ -203,7 +191,7 @@ def start_summary(
 
     def refresh() -> None:
         with one_at_a_time:
-            summary_from_store(store).write.mode("overwrite").parquet(store.table_path("summary"))
+            store.publish("summary", summary_from_store(store))
 
     logins = read_stream(spark, logins_path, LOGINS).dropDuplicates(["log_id"])
     alerts = read_stream(spark, alerts_path, ALERTS)

@@ -69,7 +69,7 @@ def test_streams_resume_from_checkpoint_without_loss_or_repeats(spark, sf001):
     alerts = sorted(map(tuple, store.read_written("cascade_alerts").select(*cascade.CASCADE_COLUMNS).drop("log_id").collect()))
     one = sorted(map(tuple, jobs.detect_cascade(spark, sf001).drop("log_id").collect()))
     assert alerts == one
-    daily = {tuple(r) for r in spark.read.schema(streams.DAILY_SCHEMA).parquet(store.table_path("daily_stats")).collect()}
+    daily = {tuple(r) for r in store.latest("daily_stats").collect()}
     expected = {tuple(r) for r in reports.daily_stats(store.read_written("logins")).collect()}
     assert daily == expected
 
@@ -96,7 +96,7 @@ def test_stream_listings_reach_the_blacklist_and_summary_sink(spark, sf001):
     for q in streams.start_summary(spark, stream_path(sf001, "logins"), stream_path(sf001, "alerts"),
                                    summary_store, (fresh_dir(spark, "c3"), fresh_dir(spark, "c4")), available_now=True):
         q.awaitTermination()
-    written = spark.read.parquet(summary_store.table_path("summary")).collect()
+    written = summary_store.latest("summary").collect()
     expected = reports.security_summary(load(spark, sf001, "logins"), load(spark, sf001, "alerts")).collect()
     assert len(written) == 1 and written[0].top_risky_user == expected[0].top_risky_user
     assert written[0].total_logs == expected[0].total_logs
@@ -149,4 +149,4 @@ def test_summary_follows_alerts_without_new_logins(spark, sf0001):
         some.write.mode("append").parquet(alerts)
         for query in streams.start_summary(spark, logins, alerts, store, checkpoints, available_now=True):
             query.awaitTermination()
-        assert spark.read.parquet(store.table_path("summary")).first().total_alerts == expected
+        assert store.latest("summary").first().total_alerts == expected
