@@ -5,9 +5,8 @@ aggregation, so one shuffle of small rows estimates the spread of every line.
 Where an estimate lies near its threshold, the values are counted exactly.
 
 Copies of one document carry its lines to many sites too.  Those are not
-boilerplate, so a second sketch counts the different documents around a line,
-told apart by another line they hold; boilerplate stands in mostly different
-ones.
+boilerplate, so all copies count for one site.  Documents are told apart by
+another line they hold.
 """
 
 from __future__ import annotations
@@ -35,10 +34,28 @@ def _keys(text: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(F.transform(F.split(text, "\n"), line_key))))
 
 
+def _on_many_sites(rows: DataFrame, min_sites: int, name: str) -> DataFrame:
+    """Column ``key``: the keys that ``rows`` show on at least ``min_sites`` different sites."""
+    sketched = settle(
+        rows.groupBy("key")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
+        .where(F.col("sites") >= min_sites * (1 - MARGIN)),
+        f"{name}-estimates",
+    )
+    clear = F.col("sites") >= min_sites * (1 + MARGIN)
+    exact = (
+        rows.join(sketched.where(~clear).select("key"), "key", "left_semi")
+        .groupBy("key")
+        .agg(F.count_distinct("site").alias("sites"))
+        .where(F.col("sites") >= min_sites)
+    )
+    return settle(sketched.where(clear).select("key").unionByName(exact.select("key")), name)
+
+
 def boilerplate_lines(documents: DataFrame, min_sites: int = 8, site_col: str = "source", text_col: str = "text") -> DataFrame:
-    """Column ``key``: the keys of lines on at least ``min_sites`` sites and in mostly different documents.
+    """Column ``key``: the keys of lines that different documents carry to at least ``min_sites`` sites.
 
-    Documents without a site count for neither.
+    Documents without a site do not count.
     """
     found = documents.select(F.col(site_col).cast("string").alias("site"), _keys(F.col(text_col)).alias("keys"))
     first, second = F.try_element_at("keys", F.lit(1)), F.try_element_at("keys", F.lit(2))
@@ -47,29 +64,13 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = 8, site_col: str =
         .select("site", first.alias("first"), second.alias("second"), F.explode("keys").alias("key"))
         .select("key", "site", F.when(F.col("key") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("other"))
     )
+    return _on_many_sites(_one_site_each(rows.where("other is not null")), min_sites, "boilerplate-lines")
 
-    def spread(sites: Column, others: Column, slack: float) -> Column:
-        return (sites >= min_sites * (1 + slack)) & (others >= F.col("documents") * 0.5 * (1 + slack))
 
-    sketched = settle(
-        rows.groupBy("key")
-        .agg(
-            F.count("*").alias("documents"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("other", F.lit(SKETCH_BITS))).alias("others"),
-        )
-        .where(spread(F.col("sites"), F.col("others"), -MARGIN)),
-        "line-spread",
-    )
-    clear = spread(F.col("sites"), F.col("others"), MARGIN)
-    near = sketched.where(~clear).select("key")
-    exact = (
-        rows.join(near, "key", "left_semi")
-        .groupBy("key")
-        .agg(F.count("*").alias("documents"), F.count_distinct("site").alias("sites"), F.count_distinct("other").alias("others"))
-        .where(spread(F.col("sites"), F.col("others"), 0))
-    )
-    return settle(sketched.where(clear).select("key").unionByName(exact.select("key")), "boilerplate-lines")
+def _one_site_each(rows: DataFrame) -> DataFrame:
+    """One row per ``key`` and ``other``, with one of their sites, picked by hash so that the picks spread."""
+    pick = F.min_by("site", F.xxhash64("site", "other"))
+    return rows.groupBy("key", "other").agg(pick.alias("site"))
 
 
 def remove_boilerplate(

@@ -218,3 +218,13 @@ def test_boilerplate_lines_go_and_copied_documents_stay(spark):
     assert report == {i: int(footer in (t or "")) for i, (t, _) in enumerate(rows)}
     assert line_spread.remove_boilerplate(df.unionByName(df)).count() == 2 * len(rows)
     assert line_spread.line_report(df.limit(0)).count() == 0
+
+
+def test_copies_neither_hide_nor_make_boilerplate(spark):
+    licence = "This text is under a free licence"
+    page = [" ".join(words(i, 12)) for i in (3000, 3001)]
+    rows = [("\n".join([" ".join(words(i, 12)), licence]), f"site{i % 10}") for i in range(40)]
+    rows += [("\n".join([*page, licence]), f"site{i % 10}") for i in range(200)]
+    df = spark.createDataFrame([(i, t, s) for i, (t, s) in enumerate(rows)], "doc_id long, text string, source string")
+    cleaned = {r.doc_id: r.text for r in line_spread.remove_boilerplate(df).collect()}
+    assert cleaned == {i: t.replace("\n" + licence, "") for i, (t, _) in enumerate(rows)}
