@@ -5,8 +5,8 @@ aggregation, so one shuffle of small rows estimates the spread of every line.
 Where an estimate lies near its threshold, the values are counted exactly.
 
 Copies of one document carry its lines to many sites too.  Those are not
-boilerplate, so all copies count for one site.  Documents are told apart by
-another line they hold.
+boilerplate, so all copies count for one site.  Documents are told apart by a
+line of their own, one that is not on many sites itself.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from authwatch.workspace import settle
 SKETCH_BITS = 12
 #: Estimates within this share of a threshold are settled by exact counts.
 MARGIN = 0.1
+#: Documents with a smaller share of text of their own are near copies: two of
+#: them have at least 80% of their joint text in common.
+OWN_SHARE = 1 / 9
 
 
 def line_key(line: Column, min_words: int = 3) -> Column:
@@ -29,11 +32,6 @@ def line_key(line: Column, min_words: int = 3) -> Column:
     return F.when(spaces >= min_words - 1, F.xxhash64(bare))
 
 
-def _keys(text: Column) -> Column:
-    """The distinct line keys of a text in ascending order."""
-    return F.sort_array(F.array_distinct(F.array_compact(F.transform(F.split(text, "\n"), line_key))))
-
-
 def _on_many_sites(rows: DataFrame, min_sites: int, name: str) -> DataFrame:
     """Column ``key``: the keys that ``rows`` show on at least ``min_sites`` different sites."""
     sketched = settle(
@@ -57,14 +55,36 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = 8, site_col: str =
 
     Documents without a site do not count.
     """
-    found = documents.select(F.col(site_col).cast("string").alias("site"), _keys(F.col(text_col)).alias("keys"))
-    first, second = F.try_element_at("keys", F.lit(1)), F.try_element_at("keys", F.lit(2))
-    rows = (
-        found.where("site is not null")
-        .select("site", first.alias("first"), second.alias("second"), F.explode("keys").alias("key"))
-        .select("key", "site", F.when(F.col("key") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("other"))
+    text, site = F.col(text_col), F.col(site_col).cast("string")
+    pages = documents.select(site.alias("site"), F.xxhash64(text).alias("page"), text.alias("text")).where("site is not null")
+    lines = settle(
+        pages.select("site", "page", F.explode(F.split("text", "\n")).alias("line"))
+        .select("site", "page", line_key(F.col("line")).alias("key"), F.length("line").alias("size")),
+        "lines",
+    )
+    keyed = lines.where("key is not null")
+    spread = _on_many_sites(keyed, min_sites, "spread-lines")
+    return _on_many_sites(_one_site_each(_with_own_line(lines, spread)), min_sites, "boilerplate-lines")
+
+
+def _with_own_line(lines: DataFrame, spread: DataFrame) -> DataFrame:
+    """Each ``key`` of ``spread`` on each page that holds it, with the page's ``site`` and, as ``other``, a line of its own.
+
+    Pages with too little text of their own are left out.
+    """
+    own = F.col("spread").isNull()
+    return (
+        lines.join(spread.withColumn("spread", F.col("key")), "key", "left")
+        .groupBy("page", "site")
+        .agg(
+            F.min(F.when(own, F.col("key"))).alias("other"),
+            F.sum(F.when(own, F.col("size")).otherwise(0)).alias("own_size"),
+            F.sum("size").alias("size"),
+            F.collect_set("spread").alias("keys"),
+        )
+        .where((F.col("own_size") >= F.col("size") * OWN_SHARE) & F.col("other").isNotNull())
+        .select("site", "other", F.explode("keys").alias("key"))
     )
-    return _on_many_sites(_one_site_each(rows.where("other is not null")), min_sites, "boilerplate-lines")
 
 
 def _one_site_each(rows: DataFrame) -> DataFrame:
@@ -83,7 +103,8 @@ def remove_boilerplate(
     """
     boilerplate = boilerplate_lines(documents, min_sites, site_col, text_col)
     held = (
-        documents.select(F.col(id_col).alias("line_owner"), F.explode(_keys(F.col(text_col))).alias("key"))
+        documents.select(F.col(id_col).alias("line_owner"), F.explode(F.split(F.col(text_col), "\n")).alias("line"))
+        .select("line_owner", line_key(F.col("line")).alias("key"))
         .join(boilerplate, "key", "left_semi")
         .groupBy("line_owner")
         .agg(F.collect_set("key").alias("cut_lines"))

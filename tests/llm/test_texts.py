@@ -228,3 +228,15 @@ def test_copies_neither_hide_nor_make_boilerplate(spark):
     df = spark.createDataFrame([(i, t, s) for i, (t, s) in enumerate(rows)], "doc_id long, text string, source string")
     cleaned = {r.doc_id: r.text for r in line_spread.remove_boilerplate(df).collect()}
     assert cleaned == {i: t.replace("\n" + licence, "") for i, (t, _) in enumerate(rows)}
+
+
+def test_boilerplate_of_several_lines_goes_and_edited_copies_stay(spark):
+    menu = [f"Go to our page {name}" for name in ("home", "news", "prices", "people", "contact", "help")]
+    own = [" ".join(words(i, 40)) for i in range(60)]
+    rows = [("\n".join([*menu[:3], text, *menu[3:]]), f"site{i % 20}") for i, text in enumerate(own)]
+    article = [" ".join(words(4000 + i, 40)) for i in range(12)]
+    copies = ["\n".join([f"As seen on site {i}", *article]) for i in range(20)]
+    rows += [(text, f"site{i}") for i, text in enumerate(copies)]
+    df = spark.createDataFrame([(i, t, s) for i, (t, s) in enumerate(rows)], "doc_id long, text string, source string")
+    cleaned = {r.doc_id: r.text for r in line_spread.remove_boilerplate(df).collect()}
+    assert cleaned == dict(enumerate(own + copies))
