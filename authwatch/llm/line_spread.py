@@ -25,11 +25,10 @@ MARGIN = 0.1
 OWN_SHARE = 1 / 9
 
 
-def line_key(line: Column, min_words: int = 3) -> Column:
-    """A hash of the line without surrounding white space; null for lines of fewer than ``min_words`` words."""
+def line_key(line: Column) -> Column:
+    """A hash of the line without surrounding white space; null for blank lines."""
     bare = F.btrim(line, F.lit(" \t\r"))
-    spaces = F.length(bare) - F.length(F.replace(bare, F.lit(" ")))
-    return F.when(spaces >= min_words - 1, F.xxhash64(bare))
+    return F.when(bare != "", F.xxhash64(bare))
 
 
 def _on_many_sites(rows: DataFrame, min_sites: int, name: str) -> DataFrame:
@@ -59,11 +58,11 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = 8, site_col: str =
     pages = documents.select(site.alias("site"), F.xxhash64(text).alias("page"), text.alias("text")).where("site is not null")
     lines = settle(
         pages.select("site", "page", F.explode(F.split("text", "\n")).alias("line"))
-        .select("site", "page", line_key(F.col("line")).alias("key"), F.length("line").alias("size")),
+        .select("site", "page", line_key(F.col("line")).alias("key"), F.length("line").alias("size"))
+        .where("key is not null"),
         "lines",
     )
-    keyed = lines.where("key is not null")
-    spread = _on_many_sites(keyed, min_sites, "spread-lines")
+    spread = _on_many_sites(lines, min_sites, "spread-lines")
     return _on_many_sites(_one_site_each(_with_own_line(lines, spread)), min_sites, "boilerplate-lines")
 
 

@@ -240,3 +240,12 @@ def test_boilerplate_of_several_lines_goes_and_edited_copies_stay(spark):
     df = spark.createDataFrame([(i, t, s) for i, (t, s) in enumerate(rows)], "doc_id long, text string, source string")
     cleaned = {r.doc_id: r.text for r in line_spread.remove_boilerplate(df).collect()}
     assert cleaned == dict(enumerate(own + copies))
+
+
+def test_boilerplate_lines_of_any_length_and_script_go(spark):
+    short = ["Home", "Read more", "版权所有，保留一切权利。", "All\u00a0rights\u00a0reserved", "Print\tthis\tpage"]
+    own = ["".join(words(i, 12)) for i in range(40)]
+    rows = [("\n".join([*short[:2], text, "", *short[2:]]), f"site{i % 10}") for i, text in enumerate(own)]
+    df = spark.createDataFrame([(i, t, s) for i, (t, s) in enumerate(rows)], "doc_id long, text string, source string")
+    cleaned = {r.doc_id: r.text for r in line_spread.remove_boilerplate(df).collect()}
+    assert cleaned == {i: text + "\n" for i, text in enumerate(own)}
