@@ -2,28 +2,34 @@
 
 A unigram language model scores a segmentation by the sum of its tokens'
 log-probabilities.  The best score of a prefix does not depend on what follows,
-so words with a common beginning share it: the distinct words of a batch go
-into one trie, each node is scored once, and the nodes where words end keep
-their token counts.
+so words with a common beginning share it: the words of a batch go into one
+trie, each node is scored once, and the nodes where words end keep their token
+counts.  Words here are the vocabulary's pre-tokens, runs of white space
+included.
 """
 
 from __future__ import annotations
 
 import base64
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from authwatch.llm.byte_pairs import PRE_TOKEN, WHITE
 from authwatch.llm.tables import portions
 
-#: Distinct words a task remembers before it starts afresh.
+#: Distinct pieces of text a task remembers before it starts afresh.
 MAX_REMEMBERED = 300_000
+#: A single space between two other characters, which always starts a pre-token.
+SPACE = re.compile(f" (?=[^{WHITE}])(?<=[^{WHITE}] )")
 
 
 @dataclass
@@ -85,27 +91,34 @@ class Trie:
 def count_tokens(documents: DataFrame, model: Unigrams, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``documents``: its id, ``n_words`` and ``n_tokens``.
 
-    Words are runs of characters other than ASCII white space, and each is
-    scored with a space before it, as vocabularies store the start of a word.
-    Null and empty texts have none of either.  Repeated rows and null ids stay;
-    other columns are not read.
+    ``n_words`` counts runs of characters other than ASCII white space.
+    ``n_tokens`` covers the whole text: line feeds, tabs and indentation are
+    tokens too, and no token crosses the border of a pre-token.  Null and empty
+    texts have none of either.  Repeated rows and null ids stay; other columns
+    are not read.
     """
-    # The space is part of every word, so tokens may join it to the first letters.
     schema = T.StructType(
         [documents.schema[id_col], T.StructField("n_words", T.LongType()), T.StructField("n_tokens", T.LongType())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
+        pre_tokens = regex.compile(PRE_TOKEN)
+        # Token counts of pieces that follow such a space, which the keys leave out.
+        known: dict[str, int] = {}
         for batch in portions(batches, text_col):
             if len(known) > MAX_REMEMBERED:
                 known = {}
-            rows = [t.encode().split() if t else [] for t in batch[1].to_pylist()]
+            texts = [t or "" for t in batch[1].to_pylist()]
+            rows = [SPACE.split(t) for t in texts]
             trie = Trie(model)
-            for word in sorted(set().union(*rows) - known.keys()):
-                known[word] = trie.add(b" " + word)
-            sizes = np.array([len(r) for r in rows], np.int64)
-            tokens = np.array([sum(map(known.__getitem__, r)) for r in rows], np.int64)
+
+            def count(piece: str) -> int:
+                return sum([trie.add(word.encode()) for word in pre_tokens.findall(piece)])
+
+            for piece in sorted(set().union(*(r[1:] for r in rows)) - known.keys()):
+                known[piece] = count(" " + piece)
+            sizes = np.array([len(t.encode().split()) for t in texts], np.int64)
+            tokens = np.array([count(r[0]) + sum(map(known.__getitem__, r[1:])) for r in rows], np.int64)
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(sizes), pa.array(tokens)], schema.names)
 
     return documents.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)

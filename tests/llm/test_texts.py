@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from authwatch.llm import byte_pairs, line_spread, packing, passage_repeats, quality_rules, shingle_join, token_counts
@@ -128,14 +129,22 @@ def test_token_counts_match_word_by_word_scoring(spark):
             best.append(max(options, key=lambda o: o[0]))
         return best[-1][1]
 
-    rows = [*texts(), "ab abc abca ab abcab cab"]
+    rows = [*texts(), "ab abc abca ab abcab cab", "  ab\n\n\tabc  ab \n", "ab's  ab12 ab"]
     got = {r.doc_id: (r.n_words, r.n_tokens) for r in token_counts.count_tokens(documents(spark, rows), model).collect()}
     for i, text in enumerate(rows):
-        own = (text or "").encode().split()
-        assert got[i] == (len(own), sum(plain(b" " + w) for w in own))
+        own = regex.findall(byte_pairs.PRE_TOKEN, text or "")
+        assert "".join(own) == (text or "")
+        assert got[i] == (len((text or "").encode().split()), sum(plain(w.encode()) for w in own))
     assert token_counts.count_tokens(with_repeats(documents(spark)), model).count() == 2 * len(texts()) + 1
 
 
+def test_white_space_counts_as_tokens(spark):
+    model = token_counts.Unigrams({bytes([b]): -4.0 for b in range(256)} | {b"    ": -1.0, b"\n\n": -1.0, b" a": -1.0}, 4)
+    rows = {"a a": 2, "a\na": 3, "a\n\na": 4, "a\t\ta": 4, "a     a": 3, "\n\n": 1}
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(documents(spark, list(rows)), model).collect()}
+    assert got == dict(enumerate(rows.values()))
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rows = texts()
     for family in range(12):
