@@ -3,54 +3,16 @@
 A chat service that logs the whole conversation at every turn stores each one
 many times over.  A hash of every turn prefix tells which conversations are
 beginnings of longer ones; anti-joins drop those.
-
-A prefix hash is the sum of its turns' hashes, each bound to its place, so it
-needs no fold over a conversation: sums within slices of turns plus the totals
-of the slices before give every prefix, however long the conversation is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from authwatch.llm.turns import place_turns, prefix_hashes
 from authwatch.workspace import settle
 
-#: Turn numbers per slice; also the most turns in one rendered row.
-SLICE = 1024
-
-
-def _before(slices: DataFrame, values: list[str]) -> DataFrame:
-    """For each conversation's slices, the sums of ``values`` over the slices before."""
-    earlier = Window.partitionBy("conv_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    sums = [F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"{v}_before") for v in values]
-    return slices.select("conv_id", "slice", *sums)
-
-
-def place_turns(conversations: DataFrame) -> DataFrame:
-    """Each distinct turn with its ``place`` in its conversation, from 1.
-
-    Turns are ordered by number; turns with the same number by role and text.
-    Fully repeated turns count once.  Rows without a conversation id are left
-    out; a missing number sorts first.
-    """
-    turns = (
-        conversations.where("conv_id is not null")
-        .select("conv_id", F.col("turn").cast("long").alias("turn"), F.col("role").cast("string"), F.col("text").cast("string"))
-        .distinct()
-        .withColumn("slice", F.coalesce(F.floor(F.col("turn") / SLICE), F.lit(-(2**62))))
-    )
-    counts = _before(turns.groupBy("conv_id", "slice").agg(F.count("*").alias("turns")), ["turns"])
-    order = Window.partitionBy("conv_id", "slice").orderBy("turn", "role", "text")
-    placed = turns.withColumn("rank", F.row_number().over(order)).join(counts, ["conv_id", "slice"])
-    return placed.select("conv_id", "slice", "turn", "role", "text", (F.col("rank") + F.col("turns_before")).alias("place"))
-
-
-def _hashes() -> list[Column]:
-    """Two numbers for a turn at its place; sums of them stay inside decimals of 38 digits."""
-    parts = [F.col("place"), F.coalesce("role", F.lit("\0")), F.coalesce("text", F.lit("\0"))]
-    return [F.xxhash64(F.lit(seed), *parts).cast("decimal(20,0)").alias(name) for seed, name in ((1, "h1"), (2, "h2"))]
-
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """Of the conversations in ``turns`` (see ``place_turns``), those that no other one continues.
@@ -58,38 +20,34 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Columns conv_id, n_turns, and n_copies, the number of conversations with
     just these turns; of these the one with the smallest id stays.
     """
-    hashed = turns.select("conv_id", "slice", "place", *_hashes())
-    before = _before(hashed.groupBy("conv_id", "slice").agg(F.sum("h1").alias("h1"), F.sum("h2").alias("h2")), ["h1", "h2"])
-    running = Window.partitionBy("conv_id", "slice").orderBy("place")
-    prefixes = hashed.join(before, ["conv_id", "slice"]).select(
-        "conv_id", "place", *((F.sum(h).over(running) + F.col(f"{h}_before")).cast("string").alias(h) for h in ("h1", "h2"))
-    )
-    whole = hashed.groupBy("conv_id").agg(
-        F.count("*").alias("place"), F.sum("h1").cast("string").alias("h1"), F.sum("h2").cast("string").alias("h2")
-    )
     key = ["place", "h1", "h2"]
+    prefixes = settle(prefix_hashes(turns).select("conv_id", *key), "chat-prefixes")
+    last = F.max(F.struct(*key)).alias("last")
+    whole = prefixes.groupBy("conv_id").agg(last).select("conv_id", "last.*")
     distinct = whole.groupBy(*key).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     proper = prefixes.join(whole.select("conv_id", F.col("place").alias("n")), "conv_id").where("place < n").select(*key).distinct()
     return distinct.join(proper, key, "left_anti").select("conv_id", F.col("place").alias("n_turns"), "n_copies")
 
 
 def render_conversations(conversations: DataFrame) -> DataFrame:
-    """Training text of every maximal conversation.
+    """Training text of every maximal conversation, one row each.
 
     Each turn becomes ``<|role|>``, a line feed, its text and ``<|end|>``; a
-    missing role or text is empty.  One row per conversation, or, for one of
-    more than ``SLICE`` turn numbers, a row per slice, numbered by ``part``
-    from 1.  ``n_copies`` counts identical conversations.
+    missing role or text is empty.  Turns come in the order of ``place_turns``,
+    rows that are equal once.  ``n_copies`` counts identical conversations.
     """
-    turns = settle(place_turns(conversations), "chat-turns")
+    turns = settle(place_turns(conversations, repeats=False), "placed-turns")
     kept = maximal_conversations(turns)
     piece = F.concat(F.lit("<|"), F.coalesce("role", F.lit("")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("<|end|>\n"))
-    parts = (
+
+    def in_order(number: str, text: str):
+        return F.array_join(F.array_sort(F.collect_list(F.struct(number, text))).getField(text), "")
+
+    # Slices are joined first, so that the last step gets few rows of each conversation.
+    slices = (
         turns.join(kept, "conv_id")
-        .groupBy("conv_id", "slice", "n_turns", "n_copies")
-        .agg(F.array_sort(F.collect_list(F.struct("place", piece.alias("piece")))).alias("pieces"))
-    )
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("slice"))
-    return parts.select(
-        "conv_id", number.cast("long").alias("part"), "n_turns", "n_copies", F.array_join("pieces.piece", "").alias("chat")
+        .select("conv_id", "n_turns", "n_copies", "slice", "place", piece.alias("piece"))
+        .groupBy("conv_id", "n_turns", "n_copies", "slice")
+        .agg(in_order("place", "piece").alias("part"))
     )
+    return slices.groupBy("conv_id", "n_turns", "n_copies").agg(in_order("slice", "part").alias("chat"))

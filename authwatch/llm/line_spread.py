@@ -5,13 +5,15 @@ aggregation, so one shuffle of small rows estimates the spread of every line.
 Where an estimate lies near its threshold, the values are counted exactly.
 
 Copies of one document carry its lines to many sites too.  Those are not
-boilerplate, so all copies count for one site.  Documents are told apart by a
-line of their own, one that is not on many sites itself.
+boilerplate, so a line also has to be in as many different documents.  These
+are told apart by their own text: the lines that are much rarer than that one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authwatch.workspace import settle
@@ -31,28 +33,35 @@ def line_key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def _on_many_sites(rows: DataFrame, min_sites: int, name: str) -> DataFrame:
-    """Column ``key``: the keys that ``rows`` show on at least ``min_sites`` different sites."""
+def _widespread(rows: DataFrame, least: int, name: str, counted: tuple[str, ...] = ("site",)) -> DataFrame:
+    """The keys that have at least ``least`` different values in each column of ``counted``: ``key`` and its number of ``rows``."""
+
+    def fewest(count: Callable[[str], Column]) -> Column:
+        return F.array_min(F.array(*map(count, counted))).alias("fewest")
+
     sketched = settle(
         rows.groupBy("key")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-        .where(F.col("sites") >= min_sites * (1 - MARGIN)),
+        .agg(fewest(lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS)))), F.count("*").alias("rows"))
+        .where(F.col("fewest") >= least * (1 - MARGIN)),
         f"{name}-estimates",
     )
-    clear = F.col("sites") >= min_sites * (1 + MARGIN)
+    clear = F.col("fewest") >= least * (1 + MARGIN)
     exact = (
         rows.join(sketched.where(~clear).select("key"), "key", "left_semi")
         .groupBy("key")
-        .agg(F.count_distinct("site").alias("sites"))
-        .where(F.col("sites") >= min_sites)
+        .agg(fewest(F.count_distinct))
+        .where(F.col("fewest") >= least)
     )
-    return settle(sketched.where(clear).select("key").unionByName(exact.select("key")), name)
+    close = sketched.where(~clear).join(exact.select("key"), "key", "left_semi")
+    return settle(sketched.where(clear).unionByName(close).select("key", "rows"), name)
 
 
 def boilerplate_lines(documents: DataFrame, min_sites: int = 8, site_col: str = "source", text_col: str = "text") -> DataFrame:
-    """Column ``key``: the keys of lines that different documents carry to at least ``min_sites`` sites.
+    """Column ``key``: the keys of lines that are on at least ``min_sites`` sites and in as many different documents.
 
-    Documents without a site do not count.
+    Documents without a site do not count, nor do those whose copies are a
+    large part of all documents with the line.  Once a line is in enough
+    documents, copies of one of them may account for most of its sites.
     """
     text, site = F.col(text_col), F.col(site_col).cast("string")
     pages = documents.select(site.alias("site"), F.xxhash64(text).alias("page"), text.alias("text")).where("site is not null")
@@ -62,36 +71,32 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = 8, site_col: str =
         .where("key is not null"),
         "lines",
     )
-    spread = _on_many_sites(lines, min_sites, "spread-lines")
-    return _on_many_sites(_one_site_each(_with_own_line(lines, spread)), min_sites, "boilerplate-lines")
+    spread = _widespread(lines, min_sites, "spread-lines")
+    return _widespread(_with_own_text(lines, spread), min_sites, "boilerplate-lines", ("site", "other")).select("key")
 
 
-def _with_own_line(lines: DataFrame, spread: DataFrame) -> DataFrame:
-    """Each ``key`` of ``spread`` on each page that holds it, with the page's ``site`` and, as ``other``, a line of its own.
+def _with_own_text(lines: DataFrame, spread: DataFrame) -> DataFrame:
+    """Each ``key`` of ``spread`` on each page that holds it, with the page's ``site`` and, as ``other``, a line of its own text.
 
-    Pages with too little text of their own are left out.
+    A line's level is the logarithm of its number of rows.  A page's own text,
+    as against a line, is what lies two levels or more below, so at most half as
+    frequent.  Pages with too little of it are left out: they are copies.
     """
-    own = F.col("spread").isNull()
+    level = F.when(F.col("rows").isNull(), -2).otherwise(F.floor(F.log2("rows"))).cast("int")
+    levels = (
+        lines.join(spread, "key", "left")
+        .groupBy("page", "site", level.alias("level"))
+        .agg(F.min("key").alias("first"), F.sum("size").alias("size"), F.collect_set(F.when(F.col("rows").isNotNull(), F.col("key"))).alias("keys"))
+    )
+    page = Window.partitionBy("page", "site")
+    rarer = page.orderBy("level").rangeBetween(Window.unboundedPreceding, -2)
     return (
-        lines.join(spread.withColumn("spread", F.col("key")), "key", "left")
-        .groupBy("page", "site")
-        .agg(
-            F.min(F.when(own, F.col("key"))).alias("other"),
-            F.sum(F.when(own, F.col("size")).otherwise(0)).alias("own_size"),
-            F.sum("size").alias("size"),
-            F.collect_set("spread").alias("keys"),
-        )
-        .where((F.col("own_size") >= F.col("size") * OWN_SHARE) & F.col("other").isNotNull())
+        levels.select("site", "keys", F.min("first").over(rarer).alias("other"), F.sum("size").over(rarer).alias("own"), F.sum("size").over(page).alias("all"))
+        .where(F.col("own") >= F.col("all") * OWN_SHARE)
         .select("site", "other", F.explode("keys").alias("key"))
     )
 
 
-def _one_site_each(rows: DataFrame) -> DataFrame:
-    """One row per ``key`` and ``other``, with one of their sites, picked by hash so that the picks spread."""
-    pick = F.min_by("site", F.xxhash64("site", "other"))
-    return rows.groupBy("key", "other").agg(pick.alias("site"))
-
-
 def remove_boilerplate(
     documents: DataFrame, min_sites: int = 8, site_col: str = "source", text_col: str = "text", id_col: str = "doc_id"
 ) -> DataFrame:
@@ -108,12 +113,12 @@ def remove_boilerplate(
         .groupBy("line_owner")
         .agg(F.collect_set("key").alias("cut_lines"))
     )
-    kept = F.filter(
-        F.split(F.col(text_col), "\n"), lambda line: ~F.coalesce(F.array_contains(F.col("cut_lines"), line_key(line)), F.lit(False))
-    )
-    cleaned = F.when(F.col("cut_lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    joined = documents.join(held, documents[id_col].eqNullSafe(held["line_owner"]), "left")
-    return joined.select(*(cleaned.alias(c) if c == text_col else documents[c] for c in documents.columns))
+    # One column holds the whole row, so that its names cannot clash with those added here.
+    text, owner = (F.col("document").getField(c) for c in (text_col, id_col))
+    kept = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains(F.col("cut_lines"), line_key(line)), F.lit(False)))
+    cleaned = F.when(F.col("cut_lines").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    joined = documents.select(F.struct("*").alias("document")).join(held, owner.eqNullSafe(F.col("line_owner")), "left")
+    return joined.select(*((cleaned if c == text_col else F.col("document").getField(c)).alias(c) for c in documents.columns))
 
 
 def line_report(documents: DataFrame) -> DataFrame:

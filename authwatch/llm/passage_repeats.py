@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from authwatch.llm.groups import whole_groups
-from authwatch.llm.tables import portions
+from authwatch.llm.tables import portions, unused
 from authwatch.workspace import settle
 from authwatch.llm.words import STEP, WordHashes, mix, run_hashes
 
@@ -197,9 +197,10 @@ def cut_repeats(documents: DataFrame, window: int = 50, id_col: str = "doc_id",
     null, and rows without an id neither lose words nor take them from others.
     """
     kept = [c for c in documents.columns if c not in ("n_words", "n_removed")]
-    rows = documents.select(*kept, F.xxhash64(id_col, text_col).alias("passage_row"))
+    row_col, cuts_col = (unused(name, documents.columns) for name in ("passage_row", "passage_cuts"))
+    rows = documents.select(*kept, F.xxhash64(id_col, text_col).alias(row_col))
     texts = rows.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col("passage_row").alias("row")
+        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(row_col).alias("row")
     )
     places = settle(_places(texts, window), "passages")
     classes = places.groupBy("anchor", "stretch").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -217,7 +218,7 @@ def cut_repeats(documents: DataFrame, window: int = 50, id_col: str = "doc_id",
     few = _by_tree(_contents(texts, open_places.where(F.col("surroundings") <= GROUP_ROWS), window), window)
     many = _by_window(_contents(texts, open_places.where(F.col("surroundings") > GROUP_ROWS), window), window)
     ranges = known.where("whole").select("row", "start", "windows").unionByName(few).unionByName(many)
-    cuts = ranges.groupBy(F.col("row").alias("passage_row")).agg(F.collect_list(F.struct("start", "windows")).alias("passage_cuts"))
+    cuts = ranges.groupBy(F.col("row").alias(row_col)).agg(F.collect_list(F.struct("start", "windows")).alias(cuts_col))
 
     schema = T.StructType([*documents.select(*kept).schema, *_schema(n_words=T.LongType(), n_removed=T.LongType())])
     between = re.compile(rb"([\x20\x09-\x0D]+)")
@@ -239,12 +240,12 @@ def cut_repeats(documents: DataFrame, window: int = 50, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, text_col):
-            done = [cut(t, w) for t, w in zip(batch[text_col].to_pylist(), batch["passage_cuts"].to_pylist())]
+            done = [cut(t, w) for t, w in zip(batch[text_col].to_pylist(), batch[cuts_col].to_pylist())]
             new = [pa.array([d[k] for d in done], kind) for k, kind in enumerate((pa.string(), pa.int64(), pa.int64()))]
             columns = [new[0] if c == text_col else batch[c] for c in kept]
             yield pa.RecordBatch.from_arrays([*columns, *new[1:]], schema.names)
 
-    return rows.join(cuts, "passage_row", "left").select(*kept, "passage_cuts").mapInArrow(run, schema)
+    return rows.join(cuts, row_col, "left").select(*kept, cuts_col).mapInArrow(run, schema)
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from authwatch.llm import (
     byte_pairs,
     chat_snapshots,
+    language_id,
     line_spread,
     packing,
     passage_repeats,
@@ -78,3 +79,8 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words that an earlier one holds, as digests."""
     return passage_repeats.repeat_report(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    return language_id.language_report(read_table(spark, data_dir, "documents"))

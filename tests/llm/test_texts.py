@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -11,9 +12,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from authwatch.llm import byte_pairs, line_spread, packing, passage_repeats, quality_rules, shingle_join, token_counts
+from authwatch.llm import byte_pairs, language_id, line_spread, packing, passage_repeats, quality_rules, shingle_join, token_counts
 from tests.llm.samples import documents, texts, with_repeats, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -251,6 +253,18 @@ def test_boilerplate_of_several_lines_goes_and_edited_copies_stay(spark):
     assert cleaned == dict(enumerate(own + copies))
 
 
+def test_boilerplate_shared_by_articles_that_are_on_every_site_goes(spark):
+    footer = "Subscribe to our letter"
+    articles = [" ".join(words(5000 + i, 30)) for i in range(8)]
+    rows = [(f"{text}\n{footer}", f"site{s}") for text in articles for s in range(8)]
+    rows += [(f"{text}\nOnly seven sites", f"site{s}") for s, text in enumerate(articles[:7])]
+    df = spark.createDataFrame([(i if i else None, t, s, "own", "own") for i, (t, s) in enumerate(rows)],
+                               "doc_id long, text string, source string, cut_lines string, document string")
+    cleaned = line_spread.remove_boilerplate(df)
+    assert cleaned.columns == df.columns
+    assert {r.doc_id or 0: r.text for r in cleaned.collect()} == {i: t.replace("\n" + footer, "") for i, (t, _) in enumerate(rows)}
+
+
 def test_boilerplate_lines_of_any_length_and_script_go(spark):
     short = ["Home", "Read more", "版权所有，保留一切权利。", "All\u00a0rights\u00a0reserved", "Print\tthis\tpage"]
     own = ["".join(words(i, 12)) for i in range(40)]
@@ -258,3 +272,43 @@ def test_boilerplate_lines_of_any_length_and_script_go(spark):
     df = spark.createDataFrame([(i, t, s) for i, (t, s) in enumerate(rows)], "doc_id long, text string, source string")
     cleaned = {r.doc_id: r.text for r in line_spread.remove_boilerplate(df).collect()}
     assert cleaned == {i: text + "\n" for i, text in enumerate(own)}
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    df = documents(spark).withColumns({"passage_cuts": F.lit("own"), "passage_row": F.lit("own")})
+    cut = passage_repeats.cut_repeats(df)
+    assert cut.where("passage_cuts = 'own' and passage_row = 'own'").count() == df.count()
+
+
+def test_languages_are_told_apart_on_held_out_texts(spark):
+    # Letters and endings made up for two languages; the third part of the texts is in neither.
+    kinds = {"aa": ("ptkaou", "ka"), "bb": ("bdgeiü", "ing"), None: ("жшщыъэ", "")}
+    pick = random.Random(11)
+    rows = []
+    for i in range(600):
+        lang = pick.choice(["aa", "bb"]) if i % 20 else None
+        letters, end = kinds[lang]
+        text = " ".join("".join(pick.choices(letters, k=pick.randint(2, 6))) + end for _ in range(pick.randint(5, 60)))
+        rows.append((i, text.upper() if i % 7 == 0 else text, lang, "own"))
+    odd = [None, "", " 12 % \n", "x" * 3_000_000]
+    rows += [(1000 + i, t, "aa", "own") for i, t in enumerate(odd)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
+    got = language_id.language_report(df.unionByName(df)).collect()
+    assert len(got) == 2 * len(rows)
+    for r in got:
+        assert 0 <= r.score <= 1 and r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1)
+        if r.doc_id < 600:
+            lang = rows[r.doc_id][2]
+            assert r.typical == (lang is not None) or lang
+            assert lang is None or r.lang_pred == lang
+    assert [r.lang_pred for r in sorted(got, key=lambda r: r.doc_id)[-8:-2]] == ["und"] * 6
+    assert language_id.language_report(df.limit(0)).count() == 0
+    unlabelled = language_id.language_report(df.withColumn("lang", F.lit(None).cast("string")))
+    assert {r.lang_pred for r in unlabelled.collect()} == {"und"}
+
+
+def test_long_texts_are_counted_in_pieces(monkeypatch):
+    text = "Wörter, 12 words! " * 50
+    whole = language_id.gram_counts(text)
+    monkeypatch.setattr(language_id, "PIECE", 90)
+    assert abs(language_id.gram_counts(text) - whole).sum() <= 4 * len(text) / 90
