@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from authwatch.operators import blacklist, detect, heavy_hitters, ingest, integrity, maintenance, reports
+from authwatch.operators import attacks, blacklist, detect, heavy_hitters, ingest, integrity, maintenance, reports
 from authwatch.operators.shared import logins_once
 from authwatch.plans import cascade
 from authwatch.plans.store import TableStore
@@ -73,6 +73,16 @@ def scheduled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def spray_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that fail on many accounts in a short time."""
+    return attacks.spray_attacks(load(spark, data_dir, "logins"))
+
+
+def attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brute-force alerts gathered into incidents, with the break-ins."""
+    return attacks.attack_incidents(load(spark, data_dir, "logins"))
+
+
 # --- integrity ------------------------------------------------------------
 
 
