@@ -454,20 +454,43 @@ def cascade_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the re-key requests: write the re-keyed tables and the
     skipped requests; return every login's keys before and after."""
     requests, users, logins, alerts = _maintenance_inputs(spark, data_dir)
-    store = TableStore(spark, fresh_dir(spark, "rekeys"))
-    folded = maintenance.fold_rekeys(requests, users, logins)
-    new_users, new_logins, new_alerts = maintenance.apply_rekeys(folded, users, logins, alerts)
-    store.write("users", "rekeys", new_users)
-    store.write("logins", "rekeys", new_logins)
-    store.write("alerts", "rekeys", new_alerts)
-    store.write("skipped_rekeys", "rekeys", maintenance.rekey_collisions(requests, users, logins, folded))
-    return maintenance.cascade_rekey(requests, users, logins, folded)
+    folded = maintenance.fold_rekeys(requests, users, logins, alerts)
+    store = _write_requested(spark, "rekeys", folded, users, logins, alerts)
+    store.write("skipped_rekeys", "rekeys", maintenance.rekey_collisions(requests, folded))
+    return maintenance.cascade_rekey(logins, folded)
 
 
 def rekey_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-key requests that change nothing, with the reason."""
-    requests, users, logins, _ = _maintenance_inputs(spark, data_dir)
-    return maintenance.rekey_collisions(requests, users, logins)
+    requests, *tables = _maintenance_inputs(spark, data_dir)
+    return maintenance.rekey_collisions(requests, maintenance.fold_rekeys(requests, *tables))
+
+
+def skipped_rekeys_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each table that every re-key request moved; none for skipped ones."""
+    requests, *tables = _maintenance_inputs(spark, data_dir)
+    return maintenance.rekeyed_rows(requests, maintenance.fold_rekeys(requests, *tables))
+
+
+def apply_key_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out deletions and re-keys in the order they were made: write
+    users, logins and alerts as they then stand; return what became of each
+    request."""
+    requests, *tables = _maintenance_inputs(spark, data_dir)
+    folded = maintenance.fold_requests(requests, *tables)
+    store = _write_requested(spark, "requests", folded, *tables)
+    store.write("request_outcomes", "requests", maintenance.request_outcomes(requests, folded))
+    return store.read("request_outcomes")
+
+
+def _write_requested(
+    spark: SparkSession, name: str, folded: DataFrame, users: DataFrame, logins: DataFrame, alerts: DataFrame
+) -> TableStore:
+    """A store that holds users, logins and alerts as the folded requests leave them."""
+    store = TableStore(spark, fresh_dir(spark, name))
+    for table, left in zip(("users", "logins", "alerts"), maintenance.apply_requests(folded, users, logins, alerts)):
+        store.write(table, name, left)
+    return store
 
 
 # --- typed scans ----------------------------------------------------------

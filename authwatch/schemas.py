@@ -131,6 +131,13 @@ SKIPPED_REKEYS = _struct(
     ("reason", StringType()),
 )
 
+REQUEST_OUTCOMES = _struct(
+    ("request_id", LongType()),
+    ("action", StringType()),
+    ("outcome", StringType()),
+    ("rows_changed", LongType()),
+)
+
 SIGNUPS_ACCEPTED = _struct(
     ("signup_id", LongType()),
     ("user_id", LongType()),
@@ -161,6 +168,7 @@ TABLES = {
     "summary_alerts": SUMMARY_ALERTS,
     "refused_deletes": REFUSED_DELETES,
     "skipped_rekeys": SKIPPED_REKEYS,
+    "request_outcomes": REQUEST_OUTCOMES,
     "signups_accepted": SIGNUPS_ACCEPTED,
     "signups_refused": SIGNUPS_REFUSED,
 }

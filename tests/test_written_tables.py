@@ -9,6 +9,7 @@ from authwatch.plans.store import TableStore
 from authwatch.schemas import USERS
 from authwatch.sources.tables import load
 from authwatch.workspace import fresh_dir, shared_dir
+from tests.test_maintenance import apply_in_order
 
 
 def run_and_open(spark, job, data_dir, name):
@@ -47,6 +48,16 @@ def test_rekeys_reach_every_table(spark, sf001):
     assert {u.user_id: u.username for u in store.read("users").collect()} == {new: names[old] for new, old in ids.items()}
 
 
+def test_requests_reach_every_table(spark, sf001):
+    outcomes, store = run_and_open(spark, jobs.apply_key_requests, sf001, "requests")
+    tables = {t: load(spark, sf001, t) for t in ("key_requests", "users", "logins", "alerts")}
+    expected, users, logins, alerts = apply_in_order(*(t.collect() for t in tables.values()))
+    assert sorted(map(tuple, outcomes)) == expected and {r.outcome for r in outcomes} >= {"done", "refused"}
+    assert sorted(r.user_id for r in store.read("users").collect()) == sorted(users.values())
+    assert {(r.log_id, r.user_id) for r in store.read("logins").collect()} == set(logins.values())
+    assert {r.alert_id: r.log_id for r in store.read("alerts").collect()} == alerts
+
+
 def test_scans_append_their_alerts(spark, sf001):
     found, store = run_and_open(spark, jobs.scheduled_scans, sf001, "scheduled_scans")
     top = load(spark, sf001, "alerts").agg({"alert_id": "max"}).first()[0]
