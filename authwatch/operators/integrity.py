@@ -111,45 +111,48 @@ def validate_logins(logins: DataFrame) -> DataFrame:
     return logins_once(logins).select("log_id", login_violations().alias("violations"))
 
 
+def user_violations() -> Column:
+    return violations(
+        in_range("user_id", 0, UINT32_MAX),
+        required("username"),
+        max_length("username", 50),
+        required("password_hash"),
+        max_length("password_hash", 255),
+    )
+
+
 def validate_users(users: DataFrame) -> DataFrame:
     """Column rules of the users table, one row per users row."""
-    return users.select(
-        "user_id",
-        violations(
-            in_range("user_id", 0, UINT32_MAX),
-            required("username"),
-            max_length("username", 50),
-            required("password_hash"),
-            max_length("password_hash", 255),
-        ).alias("violations"),
+    return users.select("user_id", user_violations().alias("violations"))
+
+
+def alert_violations() -> Column:
+    return violations(
+        in_range("alert_id", 0, INT64_MAX),
+        in_range("log_id", 0, INT64_MAX),
+        required("alert_type"),
+        max_length("alert_type", 50),
+        one_of("severity", ["low", "medium", "high"]),
     )
 
 
 def validate_alerts(alerts: DataFrame) -> DataFrame:
     """Column rules of the alerts table, one row per alerts row."""
-    return alerts.select(
-        "alert_id",
-        violations(
-            in_range("alert_id", 0, INT64_MAX),
-            in_range("log_id", 0, INT64_MAX),
-            required("alert_type"),
-            max_length("alert_type", 50),
-            one_of("severity", ["low", "medium", "high"]),
-        ).alias("violations"),
+    return alerts.select("alert_id", alert_violations().alias("violations"))
+
+
+def entry_violations() -> Column:
+    return violations(
+        in_range("ip_id", 0, UINT32_MAX),
+        required("ip_address"),
+        max_length("ip_address", 45),
+        max_length("reason", 255),
     )
 
 
 def validate_ip_blacklist(blacklist: DataFrame) -> DataFrame:
     """Column rules of the blacklist table, one row per entry."""
-    return blacklist.select(
-        "ip_id",
-        violations(
-            in_range("ip_id", 0, UINT32_MAX),
-            required("ip_address"),
-            max_length("ip_address", 45),
-            max_length("reason", 255),
-        ).alias("violations"),
-    )
+    return blacklist.select("ip_id", entry_violations().alias("violations"))
 
 
 def feed_violations() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from authwatch.operators import attacks, blacklist, detect, heavy_hitters, ingest, integrity, maintenance, reports
+from authwatch.operators import attacks, blacklist, detect, heavy_hitters, ingest, integrity, maintenance, migrate, reports
 from authwatch.operators.shared import logins_once
 from authwatch.plans import cascade
 from authwatch.plans.store import TableStore
@@ -493,6 +493,18 @@ def _write_requested(
     return store
 
 
+def migrate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored tables into a store that holds only rows that keep the
+    schema's rules; write the refused ones, whole, to ``refused_<table>``
+    and return their ids and reasons."""
+    judged = migrate.judge_tables(*(load(spark, data_dir, t) for t in ("users", "logins", "alerts", "ip_blacklist")))
+    store = TableStore(spark, fresh_dir(spark, "migrated"))
+    for table, rows in judged.items():
+        store.write(table, "migrated", rows.filter(F.size("reasons") == 0))
+        store.write(f"refused_{table}", "migrated", rows.filter(F.size("reasons") > 0))
+    return migrate.refused_rows(judged)
+
+
 # --- typed scans ----------------------------------------------------------
 
 

@@ -173,6 +173,10 @@ TABLES = {
     "signups_refused": SIGNUPS_REFUSED,
 }
 
+# Rows that a migration refuses, whole and with the reasons.
+for _name in ("users", "logins", "alerts", "ip_blacklist"):
+    TABLES[f"refused_{_name}"] = StructType([*TABLES[_name].fields, StructField("reasons", ArrayType(StringType()), True)])
+
 # Largest values of the unsigned key columns.
 UINT32_MAX = 4294967295
 INT64_MAX = 9223372036854775807
