@@ -7,10 +7,11 @@ nothing is collected on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from authwatch.functions import ts_text
 from authwatch.schemas import LOGINS
 
 EXPORT_COLUMNS = ["log_id", "user_id", "event_time", "ip_address", "status"]
@@ -54,31 +55,39 @@ def read_logins_by_day(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOGINS_BY_DAY).parquet(path)
 
 
+def _csv_field(name: str) -> Column:
+    """A field as CSV text: quoted, with inner quotes doubled, if it is empty or holds a comma, quote or line break."""
+    text = ts_text(name) if name == "event_time" else F.col(name).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[,"\r\n]') | (text == ""), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
 def export_logins_csv(logins: DataFrame, path: str, single_file: bool = False) -> int:
     """Write ``log_id, user_id, event_time, ip_address, status`` as CSV.
 
     Every part file starts with the header; lines end with CR LF; fields
     holding a comma, quote or line break are quoted with inner quotes
-    doubled; surrounding spaces are kept; times are written
+    doubled, and otherwise left as they are; times are written
     ``yyyy-MM-dd HH:mm:ss``.  The target folder is
     replaced.  Returns the number of records written, counted while writing.
+
+    Lines are written as text: a CSV writer would change line breaks inside
+    fields to its own.
     """
+    header, end = ",".join(EXPORT_COLUMNS), "\r\n"
     counted = Observation("export")
     out = logins.select(*EXPORT_COLUMNS).observe(counted, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.coalesce(1)
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("lineSep", "\r\n")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return int(counted.get["rows"])
+    # The lower 33 bits of this id number the rows of a partition, which becomes a file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) == 0
+    line = F.concat_ws(",", *map(_csv_field, EXPORT_COLUMNS))
+    lines = out.select(F.concat(F.when(first, header + end).otherwise(""), line).alias("line"))
+    lines.write.mode("overwrite").option("lineSep", end).text(path)
+    rows = int(counted.get["rows"])
+    if not rows:
+        logins.sparkSession.createDataFrame([(header,)], "line string").write.mode("overwrite").option("lineSep", end).text(path)
+    return rows
 
 
 def read_logins_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -47,11 +47,30 @@ def test_csv_round_trip(spark):
     assert sinks.export_logins_csv(df.filter("log_id <= 2"), out) == 2  # overwrite, not append
     back = sorted(tuple(r) for r in sinks.read_logins_csv(spark, out).collect())
     assert back == [(1, 1, "2024-01-01 12:00:00", "a,b", "failure"), (2, 1, "2024-01-01 12:00:00", 'say "hi"', "success")]
-    raw = b"".join(open(os.path.join(out, f), "rb").read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
+    raw = b"".join(open(os.path.join(out, f), "rb").read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     assert raw.count(b"log_id,user_id,event_time,ip_address,status\r\n") >= 1
     assert b'"say ""hi"""' in raw
 
 
+def test_csv_keeps_line_breaks_and_heads_every_file(spark):
+    t = dt.datetime(2024, 1, 1, 12, 0, 0)
+    # Made-up addresses with each kind of line break.
+    values = ["a\nb", "a\r\nb", "a\rb", "", None, "plain"]
+    df = spark.createDataFrame([(i, 1, t, v, "failure", 0, None, None) for i, v in enumerate(values)], LOGINS)
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "export")
+    header = "log_id,user_id,event_time,ip_address,status\r\n"
+    assert sinks.export_logins_csv(df.repartition(3, "log_id"), out) == len(values)
+    files = [open(os.path.join(out, f), newline="").read() for f in os.listdir(out) if f.startswith("part-")]
+    files = [f for f in files if f]
+    assert len(files) > 1 and all(f.startswith(header) for f in files)
+    fields = ['"a\nb"', '"a\r\nb"', '"a\rb"', '""', "", "plain"]
+    body = "".join(f.removeprefix(header) for f in files)
+    lines = [f"{i},1,2024-01-01 12:00:00,{v},failure\r\n" for i, v in enumerate(fields)]
+    assert all(line in body for line in lines) and len(body) == sum(map(len, lines))
+    assert sinks.export_logins_csv(df.limit(0), out) == 0
+    assert "".join(open(os.path.join(out, f), newline="").read() for f in os.listdir(out) if f.startswith("part-")) == header
+
+
 def test_store_by_day_replaces_only_present_days(spark, sf0001):
     logins = logins_once(load(spark, sf0001, "logins"))
     out = os.path.join(tempfile.mkdtemp(prefix="days-"), "t")
