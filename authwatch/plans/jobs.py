@@ -377,20 +377,24 @@ def stream_ingest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_written("logins")
 
 
+def _stream_alerts(spark: SparkSession, data_dir: str, name: str) -> TableStore:
+    """A store to which the feed and its alerts have been streamed."""
+    store = _store(spark, data_dir, name)
+    _run(streams.start_ingest(spark, stream_path(data_dir, "login_feed"), store, fresh_dir(spark, "ckpt-ingest"), available_now=True))
+    _run(streams.start_alerts(spark, store, fresh_dir(spark, "ckpt-alerts"), available_now=True))
+    return store
+
+
 def stream_bruteforce_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts as the feed streams in; return every alert emitted."""
-    store = _store(spark, data_dir, "stream_alerts")
-    _run(streams.start_ingest(spark, stream_path(data_dir, "login_feed"), store,
-                              fresh_dir(spark, "ckpt-alerts"), available_now=True, alerting=True))
+    store = _stream_alerts(spark, data_dir, "stream_alerts")
     return store.read_written("cascade_alerts").select(*cascade.CASCADE_COLUMNS)
 
 
 def stream_auto_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream alerts from the feed, then list addresses from the alert
     stream; return the listings."""
-    store = _store(spark, data_dir, "stream_blacklist")
-    _run(streams.start_ingest(spark, stream_path(data_dir, "login_feed"), store,
-                              fresh_dir(spark, "ckpt-alerts"), available_now=True, alerting=True))
+    store = _stream_alerts(spark, data_dir, "stream_blacklist")
     _run(streams.start_auto_blacklist(spark, store, fresh_dir(spark, "ckpt-listings"), available_now=True))
     return store.read_written("stream_listings")
 

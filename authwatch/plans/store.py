@@ -135,6 +135,12 @@ class TableStore:
     def table_path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
+    def open_table(self, table: str) -> str:
+        """The folder of ``table``, made if nothing was written to it yet, so that streams can wait for its first batch."""
+        fs, jvm = self._fs()
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(self.table_path(table)))
+        return self.table_path(table)
+
     def read_written(self, table: str) -> DataFrame:
         """Only the batches written to ``table``, without its base."""
         return TableStore(self.spark, self.root, {}, self.schemas).read(table)

@@ -97,13 +97,6 @@ CASCADE_ALERTS = _struct(
     ("alert_id", LongType()),
 )
 
-SEEN_ALERTS = _struct(
-    ("alert_id", LongType()),
-    ("log_id", LongType()),
-    ("created_at", TimestampNTZType()),
-    ("ip_address", StringType()),
-)
-
 SUMMARY_LOGINS = _struct(
     ("user_id", LongType()),
     ("ip_address", StringType()),
@@ -162,7 +155,6 @@ TABLES = {
     "scan_runs": SCAN_RUNS,
     "quarantine": QUARANTINE,
     "cascade_alerts": CASCADE_ALERTS,
-    "seen_alerts": SEEN_ALERTS,
     "stream_listings": STREAM_LISTINGS,
     "summary_logins": SUMMARY_LOGINS,
     "summary_alerts": SUMMARY_ALERTS,

@@ -1,10 +1,9 @@
 """Structured Streaming forms of the batch jobs.
 
-Stateful rules keep their state in the durable tables of a ``TableStore``,
-as the batch cascade does: every micro-batch is one cascade batch, written
-under its batch id in overwrite mode, so a micro-batch replayed after a
-restart replaces its own output and nothing is lost or repeated.  Windows
-reach back into the stored tables with the look-back pushed into the scan.
+Every micro-batch is written to a ``TableStore`` under its batch id in
+overwrite mode, so a micro-batch replayed after a restart replaces its own
+output and nothing is lost or repeated.  The detection rules keep a few times
+per user and address in Spark's state store (see ``streaming.rules``).
 Deduplication across micro-batches uses Spark's state store, without a
 watermark, since late rows count.
 
@@ -15,6 +14,8 @@ Each ``start_*`` function returns the running ``StreamingQuery``; pass
 from __future__ import annotations
 
 import threading
+from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,15 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from authwatch.functions import half_up_ratio, lower_ip, ntz_literal
+from authwatch.functions import half_up_ratio, lower_ip
 from authwatch.operators.blacklist import blacklist_additions, listed_keys
+from authwatch.operators.detect import TEN_MINUTES, THIRTY_MINUTES, brute_force_rows
+from authwatch.operators.ids import assign_ids
 from authwatch.operators.ingest import FEED_COLUMNS, normalised_feed
 from authwatch.plans import cascade
 from authwatch.plans.store import TableStore
-from authwatch.schemas import ALERTS, CASCADE_ALERTS, LOGIN_FEED, LOGINS
+from authwatch.schemas import ALERTS, BLACKLIST_REASON, LOGIN_FEED, LOGINS
+from authwatch.streaming import rules
 
 MATCH_SCHEMA = StructType(
     [
@@ -77,64 +81,85 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, batch_fn=None, *
 
 def start_ingest(
     spark: SparkSession, feed_path: str, store: TableStore, checkpoint: str,
-    available_now: bool = False, alerting: bool = False, listing: bool = False, max_files: int | None = None,
+    available_now: bool = False, max_files: int | None = None,
 ) -> StreamingQuery:
     """Ingest the feed continuously: accepted rows to ``logins``, refused
-    rows to ``quarantine``; with ``alerting`` also brute-force alerts to
-    ``cascade_alerts`` and ``alerts``; with ``listing`` also blacklist
-    additions."""
+    rows to ``quarantine``."""
     feed = distinct_feed(read_stream(spark, feed_path, LOGIN_FEED, max_files))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        cascade.run_batch(store, f"s{batch_id:012d}", batch, alerting=alerting, listing=listing)
+        cascade.run_batch(store, f"s{batch_id:012d}", batch, alerting=False, listing=False)
         batch.unpersist()
 
     return _start(feed, checkpoint, available_now, each)
 
 
+@contextmanager
+def _keyed_state(spark: SparkSession):
+    """Queries started inside use the state store that per-key state needs."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _stored_stream(spark: SparkSession, store: TableStore, table: str) -> DataFrame:
+    """What other streams write to ``table``, as a stream."""
+    path = store.open_table(table)
+    schema = StructType([*store.schemas[table].fields, StructField("batch", StringType())])
+    return spark.readStream.schema(schema).option("basePath", path).parquet(path)
+
+
+def start_alerts(
+    spark: SparkSession, store: TableStore, checkpoint: str, available_now: bool = False,
+    threshold: int = 5, window: timedelta = TEN_MINUTES,
+) -> StreamingQuery:
+    """Raise brute-force alerts continuously on the logins that
+    ``start_ingest`` stores, stored history counting: each is written once, to
+    ``cascade_alerts`` and ``alerts``."""
+    failures = _stored_stream(spark, store, "logins").filter(F.col("status") == "failure").select(
+        "user_id", "log_id", "ip_address", "event_time", "ingest_time"
+    )
+    history = rules.failure_history(store.read_base("logins"), threshold)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        name = f"s{batch_id:012d}"
+        raised = brute_force_rows(batch.withColumn("created_at", F.col("ingest_time")))
+        numbered = assign_ids(raised, "alert_id", ["created_at", "log_id"], store.max_id("alerts", exclude=name))
+        store.write("cascade_alerts", name, numbered)
+        store.write("alerts", name, store.read_batch("cascade_alerts", name))
+
+    with _keyed_state(spark):
+        return _start(rules.alerting_failures(failures, history, threshold, window), checkpoint, available_now, each, mode="append")
+
+
 def start_auto_blacklist(
-    spark: SparkSession, store: TableStore, checkpoint: str, available_now: bool = False
+    spark: SparkSession, store: TableStore, checkpoint: str, available_now: bool = False,
+    threshold: int = 3, window: timedelta = THIRTY_MINUTES,
 ) -> StreamingQuery:
-    """List addresses continuously from the alert sink of ``start_ingest``
-    (``cascade_alerts``), stored brute-force alerts counting.  Each address
+    """List addresses continuously from the alerts of ``start_alerts``,
+    stored brute-force alerts counting.  Each address
     not already on the blacklist is listed once: recorded in
     ``stream_listings`` and appended to ``ip_blacklist`` under new ids."""
-    schema = StructType([*CASCADE_ALERTS.fields, StructField("batch", StringType())])
-    alerts_path = store.table_path("cascade_alerts")
-    stream = spark.readStream.schema(schema).option("basePath", alerts_path).parquet(alerts_path)
+    alerts = _stored_stream(spark, store, "cascade_alerts").select("alert_id", "created_at", lower_ip().alias("ip_key"))
+    history = rules.alert_history(*(store.read_base(t) for t in ("alerts", "logins", "ip_blacklist")), threshold)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         # Own batch names, so they never meet the ingest stream's batches.
         name = f"l{batch_id:012d}"
-        seen = store.read("seen_alerts", exclude=name)
-        incoming = batch.select("alert_id", "log_id", "created_at", "ip_address").dropDuplicates(["log_id"])
-        earliest = incoming.agg(F.min("created_at")).first()[0]
-        # A redelivered alert keeps its created_at, so only alerts seen at or
-        # after the batch's earliest one can repeat it; the filter reaches
-        # the scan of the seen alerts.
-        recent = seen if earliest is None else seen.filter(F.col("created_at") >= ntz_literal(earliest))
-        fresh = incoming.join(recent.select("log_id"), "log_id", "left_anti")
-        store.write("seen_alerts", name, fresh)
-        fresh = store.read_batch("seen_alerts", name)
-        base_alerts = store.read_base("alerts")
-        logins = store.read("logins")
-        history = cascade.alert_events(base_alerts, logins).unionByName(
-            seen.select("alert_id", "created_at", lower_ip().alias("ip_key"))
-        )
-        listed = store.read_base("ip_blacklist").select("ip_address").unionByName(
-            store.read("stream_listings", exclude=name).select("ip_address")
-        )
-        found = cascade.new_listings(history, fresh)
-        new = found.join(listed_keys(listed), F.col("ip_address") == F.col("_listed"), "left_anti")
-        store.write("stream_listings", name, new)
+        store.write("stream_listings", name, batch.withColumn("reason", F.lit(BLACKLIST_REASON)))
         stored = store.read("ip_blacklist", exclude=name)
         additions = blacklist_additions(
             stored, store.read_batch("stream_listings", name), store.max_id("ip_blacklist", exclude=name)
         )
         store.write("ip_blacklist", name, additions)
 
-    return _start(stream, checkpoint, available_now, each)
+    with _keyed_state(spark):
+        return _start(rules.listed_addresses(alerts, history, threshold, window), checkpoint, available_now, each, mode="append")
 
 
 def start_blacklist_match(

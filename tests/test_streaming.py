@@ -43,12 +43,14 @@ def test_streams_resume_from_checkpoint_without_loss_or_repeats(spark, sf001):
         part.write.parquet(os.path.join(landing, f"day={day.isoformat()}"))
 
     store = jobs._store(spark, sf001, "resume")
-    ingest_ckpt, daily_ckpt = fresh_dir(spark, "ckpt-a"), fresh_dir(spark, "ckpt-b")
+    ingest_ckpt, daily_ckpt, alert_ckpt, listing_ckpt = (fresh_dir(spark, f"ckpt-{i}") for i in range(4))
     logins_src = os.path.join(store.root, "logins")
 
     def run_all():
-        q = streams.start_ingest(spark, landing, store, ingest_ckpt, available_now=True, alerting=True, max_files=1)
+        q = streams.start_ingest(spark, landing, store, ingest_ckpt, available_now=True, max_files=1)
         q.awaitTermination()
+        for start, ckpt in ((streams.start_alerts, alert_ckpt), (streams.start_auto_blacklist, listing_ckpt)):
+            start(spark, store, ckpt, available_now=True).awaitTermination()
         q = streams.start_daily_stats(spark, logins_src, store, daily_ckpt, available_now=True)
         q.awaitTermination()
 
@@ -69,6 +71,8 @@ def test_streams_resume_from_checkpoint_without_loss_or_repeats(spark, sf001):
     alerts = sorted(map(tuple, store.read_written("cascade_alerts").select(*cascade.CASCADE_COLUMNS).drop("log_id").collect()))
     one = sorted(map(tuple, jobs.detect_cascade(spark, sf001).drop("log_id").collect()))
     assert alerts == one
+    listed = sorted(map(tuple, store.read_written("stream_listings").collect()))
+    assert listed and listed == sorted(map(tuple, jobs.stream_auto_blacklist(spark, sf001).collect()))
     daily = {tuple(r) for r in store.latest("daily_stats").collect()}
     expected = {tuple(r) for r in reports.daily_stats(store.read_written("logins")).collect()}
     assert daily == expected
@@ -82,8 +86,9 @@ def test_stream_listings_reach_the_blacklist_and_summary_sink(spark, sf001):
 
     store = jobs._store(spark, sf001, "listing-sink")
     q = streams.start_ingest(spark, stream_path(sf001, "login_feed"), store, fresh_dir(spark, "c1"),
-                             available_now=True, alerting=True)
+                             available_now=True)
     q.awaitTermination()
+    streams.start_alerts(spark, store, fresh_dir(spark, "c5"), available_now=True).awaitTermination()
     q = streams.start_auto_blacklist(spark, store, fresh_dir(spark, "c2"), available_now=True)
     q.awaitTermination()
     listed = {r.ip_address for r in store.read_written("stream_listings").collect()}
