@@ -114,23 +114,33 @@ class TableStore:
         ended = fs.globStatus(jvm.org.apache.hadoop.fs.Path(self.batch_path(table, "*"), "_SUCCESS"))
         return sorted(s.getPath().getParent().getName().removeprefix("batch=") for s in ended or [])
 
-    def publish(self, table: str, df: DataFrame) -> None:
+    def publish(self, table: str, df: DataFrame, version: str | None = None) -> None:
         """Replace a small result table as a whole; ``latest`` reads it.
 
+        Versions are numbered; a micro-batch passes its own number, so that a
+        rerun replaces what it wrote.
+
         Each version has its own folder, so readers always find a full one.  Of
         the versions that this object wrote, the last two stay."""
-        versions = self._written(table)
-        path = self.batch_path(table, f"{int(versions[-1]) + 1 if versions else 0:012d}")
+        if version is None:
+            versions = self._written(table)
+            version = f"{int(versions[-1]) + 1 if versions else 0:012d}"
+        path = self.batch_path(table, version)
         df.write.mode("overwrite").parquet(path)
         own = self._published.setdefault(table, [])
-        own.append(path)
+        if path not in own:
+            own.append(path)
         if len(own) > 2:
             fs, jvm = self._fs()
             fs.delete(jvm.org.apache.hadoop.fs.Path(own.pop(0)), True)
 
-    def latest(self, table: str) -> DataFrame:
-        """The newest full version of a table written by ``publish``."""
-        return self.spark.read.parquet(self.batch_path(table, self._written(table)[-1]))
+    def latest(self, table: str, before: str | None = None) -> DataFrame:
+        """The newest full version of a table written by ``publish``, of those
+        before version ``before`` if given; empty if there is none."""
+        versions = [v for v in self._written(table) if before is None or v < before]
+        if not versions:
+            return self.spark.createDataFrame([], self.schemas[table])
+        return self.spark.read.parquet(self.batch_path(table, versions[-1]))
 
     def table_path(self, table: str) -> str:
         return os.path.join(self.root, table)

@@ -97,6 +97,11 @@ CASCADE_ALERTS = _struct(
     ("alert_id", LongType()),
 )
 
+SEEN_FEED = _struct(
+    ("ingest_time", TimestampNTZType()),
+    ("row_hash", LongType()),
+)
+
 SUMMARY_LOGINS = _struct(
     ("user_id", LongType()),
     ("ip_address", StringType()),
@@ -155,6 +160,7 @@ TABLES = {
     "scan_runs": SCAN_RUNS,
     "quarantine": QUARANTINE,
     "cascade_alerts": CASCADE_ALERTS,
+    "seen_feed": SEEN_FEED,
     "stream_listings": STREAM_LISTINGS,
     "summary_logins": SUMMARY_LOGINS,
     "summary_alerts": SUMMARY_ALERTS,

@@ -4,8 +4,8 @@ Every micro-batch is written to a ``TableStore`` under its batch id in
 overwrite mode, so a micro-batch replayed after a restart replaces its own
 output and nothing is lost or repeated.  The detection rules keep a few times
 per user and address in Spark's state store (see ``streaming.rules``).
-Deduplication across micro-batches uses Spark's state store, without a
-watermark, since late rows count.
+Ingest knows repeated rows by a table of hashes; the other streams drop repeats
+with Spark's state store, without a watermark, since late rows count.
 
 Each ``start_*`` function returns the running ``StreamingQuery``; pass
 ``available_now=True`` to process what is there and stop.
@@ -29,7 +29,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from authwatch.functions import half_up_ratio, lower_ip
+from authwatch.functions import half_up_ratio, lower_ip, ntz_literal
 from authwatch.operators.blacklist import blacklist_additions, listed_keys
 from authwatch.operators.detect import TEN_MINUTES, THIRTY_MINUTES, brute_force_rows
 from authwatch.operators.ids import assign_ids
@@ -38,6 +38,7 @@ from authwatch.plans import cascade
 from authwatch.plans.store import TableStore
 from authwatch.schemas import ALERTS, BLACKLIST_REASON, LOGIN_FEED, LOGINS
 from authwatch.streaming import rules
+from authwatch.workspace import settle
 
 MATCH_SCHEMA = StructType(
     [
@@ -84,17 +85,33 @@ def start_ingest(
     available_now: bool = False, max_files: int | None = None,
 ) -> StreamingQuery:
     """Ingest the feed continuously: accepted rows to ``logins``, refused
-    rows to ``quarantine``."""
-    feed = distinct_feed(read_stream(spark, feed_path, LOGIN_FEED, max_files))
+    rows to ``quarantine``.  Rows delivered again count once, however late."""
+    feed = read_stream(spark, feed_path, LOGIN_FEED, max_files)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        cascade.run_batch(store, f"s{batch_id:012d}", batch, alerting=False, listing=False)
-        batch.unpersist()
+        name = f"s{batch_id:012d}"
+        cascade.run_batch(store, name, _new_rows(store, name, batch), alerting=False, listing=False)
 
     return _start(feed, checkpoint, available_now, each)
 
 
+def _new_rows(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
+    """The rows of ``batch`` that no earlier batch held, each once.
+
+    ``seen_feed`` keeps a hash of every row under its time of arrival.  A
+    repeated row has the same one, so only the times of this batch are read."""
+    # Hashes pass over NULLs, so these are told apart by where they are.
+    parts = [F.col(c) for c in FEED_COLUMNS]
+    rows = settle(batch.dropDuplicates(FEED_COLUMNS).withColumn("row_hash", F.xxhash64(*parts, *(c.isNull() for c in parts))), "feed-rows")
+    first, last = rows.agg(F.min("ingest_time").cast("string"), F.max("ingest_time").cast("string")).first()
+    if first is None:
+        return rows.drop("row_hash")
+    seen = store.read("seen_feed", exclude=name).filter(F.col("ingest_time").between(ntz_literal(first), ntz_literal(last)))
+    new = settle(rows.join(seen, ["ingest_time", "row_hash"], "left_anti"), "new-feed-rows")
+    store.write("seen_feed", name, new)
+    return new.drop("row_hash")
+
+
 @contextmanager
 def _keyed_state(spark: SparkSession):
     """Queries started inside use the state store that per-key state needs."""
@@ -209,9 +226,9 @@ def start_summary(
     """Keep the console summary current from two streams: failure counts per
     user and per address and the number of distinct logins from the login
     stream (log ids once, via the state store), the number of alerts from
-    the alert stream.  Each micro-batch appends its partial counts under its
-    batch id; every trigger of either stream rewrites the ``summary`` row from
-    them (``summary_from_store`` gives the same row on demand)."""
+    the alert stream.  Each micro-batch adds its counts to the totals that
+    the one before left; every trigger of either stream rewrites the ``summary``
+    row from them (``summary_from_store`` gives the same row on demand)."""
     one_at_a_time = threading.Lock()
 
     def refresh() -> None:
@@ -222,16 +239,19 @@ def start_summary(
     alerts = read_stream(spark, alerts_path, ALERTS)
 
     def each_login(batch: DataFrame, batch_id: int) -> None:
-        name = f"s{batch_id:012d}"
-        partial = batch.select(
+        version = f"{batch_id:012d}"
+        counted = batch.select(
             "user_id", lower_ip().alias("ip_address"),
-            F.when(F.col("status") == "failure", 1).otherwise(0).alias("failures"),
-        ).groupBy("user_id", "ip_address").agg(F.count(F.lit(1)).alias("logins"), F.sum("failures").alias("failures"))
-        store.write("summary_logins", name, partial)
+            F.lit(1).cast("long").alias("logins"), F.when(F.col("status") == "failure", 1).otherwise(0).cast("long").alias("failures"),
+        ).unionByName(store.latest("summary_logins", before=version))
+        totals = counted.groupBy("user_id", "ip_address").agg(F.sum("logins").alias("logins"), F.sum("failures").alias("failures"))
+        store.publish("summary_logins", totals, version)
         refresh()
 
     def each_alert(batch: DataFrame, batch_id: int) -> None:
-        store.write("summary_alerts", f"s{batch_id:012d}", batch.agg(F.count(F.lit(1)).alias("alerts")))
+        version = f"{batch_id:012d}"
+        counted = batch.select(F.lit(1).cast("long").alias("alerts")).unionByName(store.latest("summary_alerts", before=version))
+        store.publish("summary_alerts", counted.agg(F.coalesce(F.sum("alerts"), F.lit(0)).alias("alerts")), version)
         refresh()
 
     q1 = _start(logins, checkpoints[0], available_now, each_login)
@@ -240,8 +260,8 @@ def start_summary(
 
 
 def summary_from_store(store: TableStore) -> DataFrame:
-    """The console summary row from the partial counts of ``start_summary``."""
-    parts = store.read("summary_logins")
+    """The console summary row from the totals of ``start_summary``."""
+    parts = store.latest("summary_logins")
     spark = parts.sparkSession
     by_user = parts.groupBy("user_id").agg(F.sum("failures").alias("n")).filter(F.col("n") > 0)
     by_ip = parts.groupBy("ip_address").agg(F.sum("failures").alias("n")).filter(F.col("n") > 0)
@@ -252,7 +272,7 @@ def summary_from_store(store: TableStore) -> DataFrame:
 
     return spark.range(1).select(
         F.coalesce(parts.agg(F.sum("logins")).scalar(), F.lit(0)).cast("long").alias("total_logs"),
-        F.coalesce(store.read("summary_alerts").agg(F.sum("alerts")).scalar(), F.lit(0)).cast("long").alias(
+        F.coalesce(store.latest("summary_alerts").agg(F.sum("alerts")).scalar(), F.lit(0)).cast("long").alias(
             "total_alerts"),
         F.coalesce(F.concat(F.lit("User "), top(by_user, "user_id").cast("string")), F.lit("N/A")).alias(
             "top_risky_user"),

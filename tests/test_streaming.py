@@ -155,3 +155,20 @@ def test_summary_follows_alerts_without_new_logins(spark, sf0001):
         for query in streams.start_summary(spark, logins, alerts, store, checkpoints, available_now=True):
             query.awaitTermination()
         assert store.latest("summary").first().total_alerts == expected
+
+
+def test_summary_totals_grow_with_keys_not_batches(spark, sf0001):
+    from authwatch.sources.tables import stream_path
+    from authwatch.streaming import jobs as streams
+    from authwatch.workspace import fresh_dir
+
+    logins, store = fresh_dir(spark, "logins"), jobs._store(spark, sf0001, "summary-totals")
+    checkpoints = fresh_dir(spark, "ckpt-l"), fresh_dir(spark, "ckpt-a")
+    once = load(spark, sf0001, "logins").dropDuplicates(["log_id"]).persist()
+    for part in range(3):
+        once.filter(f"log_id % 3 = {part}").write.mode("append").parquet(logins)
+        for query in streams.start_summary(spark, logins, stream_path(sf0001, "alerts"), store, checkpoints, available_now=True):
+            query.awaitTermination()
+    totals = store.latest("summary_logins")
+    assert totals.count() == once.selectExpr("user_id", "lower(ip_address)").distinct().count()
+    assert totals.agg({"logins": "sum"}).first()[0] == once.count()
