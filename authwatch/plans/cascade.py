@@ -15,7 +15,7 @@ feed, and a stopped replay resumes after its last finished batch.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from authwatch.operators.ids import assign_ids, max_id
 from authwatch.operators.ingest import ingest_login_feed, quarantine_login_feed
 from authwatch.operators.shared import recent_counts
 from authwatch.plans.store import TableStore
-from authwatch.schemas import CASCADE_ALERTS, IP_BLACKLIST
+from authwatch.schemas import BRUTE_FORCE_TYPE, CASCADE_ALERTS, IP_BLACKLIST
 from authwatch.workspace import settle
 
 CASCADE_COLUMNS = [
@@ -74,9 +74,17 @@ def feed_alerts(
     )
 
 
-def alert_events(alerts: DataFrame, logins: DataFrame) -> DataFrame:
+def alert_events(alerts: DataFrame, logins: DataFrame, since: datetime | None = None) -> DataFrame:
     """Stored alerts that count for blacklisting as ``alert_id, created_at,
-    ip_key``."""
+    ip_key``, with ``since`` only those from then on.
+
+    The logins are then read only for the range of ids that these alerts point
+    at.  Ids follow arrival, so the scan skips the files of older logins."""
+    if since is not None:
+        recent = (F.col("alert_type") == BRUTE_FORCE_TYPE) & (F.col("created_at") >= ntz_literal(since))
+        alerts = settle(alerts.filter(recent), "recent-alerts")
+        first, last = alerts.agg(F.min("log_id"), F.max("log_id")).first()
+        logins = logins.filter(F.col("log_id").between(first, last))
     return detect.alert_addresses(alerts, logins)
 
 
@@ -148,7 +156,8 @@ def run_batch(
 
     if listing:
         blacklist = store.read("ip_blacklist", exclude=batch)
-        history = alert_events(alerts, logins.unionByName(accepted))
+        start = raised.agg(F.min("created_at")).first()[0]
+        history = alert_events(alerts, logins, start and start - detect.THIRTY_MINUTES)
         additions = blacklist_additions(
             blacklist, new_listings(history, raised), store.max_id("ip_blacklist", exclude=batch)
         )

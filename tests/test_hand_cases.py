@@ -80,3 +80,16 @@ def test_one_clock_and_two_clock_counts_agree(spark):
     for minutes in (1, 10, 13, 1440):
         got = recent_counts(df, "user_id", "event_time", "log_id", detect.TEN_MINUTES, minutes)
         assert sorted((r.log_id, r.hits) for r in got.collect()) == expected
+
+
+def test_alert_sources_skip_logins_outside_the_look_back(spark, sf001):
+    from authwatch.plans import cascade
+    from authwatch.sources.tables import load
+
+    alerts, logins = load(spark, sf001, "alerts"), load(spark, sf001, "logins")
+    since = dt.datetime(2026, 2, 27)
+    events = cascade.alert_events(alerts, logins, since)
+    assert {tuple(r) for r in events.collect()} == {tuple(r) for r in cascade.alert_events(alerts, logins).collect() if r.created_at >= since}
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(log_id" in plan and "LessThanOrEqual(log_id" in plan
+    assert cascade.alert_events(alerts, logins, dt.datetime(2030, 1, 1)).count() == 0
