@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import unicodedata
 
-import pytest
-
 from authwatch.operators import migrate
 from authwatch.operators.integrity import validate_rows
 from authwatch.plans import jobs
