@@ -136,6 +136,13 @@ def bruteforce_alerts(
     return bruteforce_events(logins, threshold, window, slice_minutes).select(*ALERT_COLUMNS)
 
 
+def missed_alerts(logins: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Brute-force alerts that the logins give and ``alerts`` lacks; alerts of
+    other types on the same login do not stand in for them."""
+    stored = alerts.filter(F.col("alert_type") == BRUTE_FORCE_TYPE).select("log_id")
+    return bruteforce_alerts(logins).join(stored, "log_id", "left_anti")
+
+
 def bruteforce_alerts_event_clock(
     logins: DataFrame,
     threshold: int = 5,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from authwatch.functions import log_digest, lower_ip, strip_space
 from authwatch.operators.shared import logins_once
 from authwatch.schemas import INT64_MAX, UINT32_MAX
+from authwatch.workspace import settle
 
 # Collation under which usernames are compared: Unicode, case- and
 # accent-insensitive (composed and decomposed forms are equal, white space
@@ -59,6 +60,43 @@ def tampered_logins(logins: DataFrame) -> DataFrame:
     )
 
 
+def original_values(logins: DataFrame, addresses_per_share: int = 4096) -> DataFrame:
+    """What was changed in each tampered login: ``log_id, changed, original``.
+
+    One changed value is looked for: ``status``, or an ``ip_address`` that
+    another login of the same user holds.  It is the one with which the digest
+    equals the stored one; both columns are NULL where there is none.
+
+    A digest cannot be searched backwards, so each address of the user has to be
+    tried.  Only logins that no status explains take part, and a user's
+    addresses are cut into shares, so that a user with many is spread over tasks.
+    """
+    statuses = [F.when(log_digest(status=F.lit(s)) == F.col("log_hash"), F.lit(s)) for s in ("success", "failure")]
+    tampered = settle(tampered_logins(logins).withColumn("_status", F.coalesce(*statuses)), "tampered-logins")
+    unexplained = tampered.filter(F.col("_status").isNull()).select("log_id", "user_id", "event_time", "status", "log_hash")
+    addresses = settle(
+        logins.join(unexplained.select("user_id").dropDuplicates(), "user_id", "left_semi")
+        .select("user_id", F.col("ip_address").alias("_ip")).dropDuplicates(),
+        "user-addresses",
+    )
+    shares = addresses.groupBy("user_id").agg(F.ceil(F.count("*") / addresses_per_share).alias("_shares"))
+    tries = unexplained.join(shares, "user_id").withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    held = addresses.join(shares, "user_id").select("user_id", "_ip", F.pmod(F.xxhash64("_ip"), "_shares").alias("_share"))
+    fitting = tries.join(held, ["user_id", "_share"]).filter(log_digest(ip_address="_ip") == F.col("log_hash"))
+    return tampered.join(fitting.select("log_id", "_ip"), "log_id", "left").select(
+        "log_id",
+        F.when(F.col("_status").isNotNull(), F.lit("status")).when(F.col("_ip").isNotNull(), F.lit("ip_address")).alias("changed"),
+        F.coalesce("_status", "_ip").alias("original"),
+    )
+
+
+def restore_logins(logins: DataFrame, originals: DataFrame) -> DataFrame:
+    """The logins with the values of ``original_values`` put back, all else unchanged."""
+    found = originals.filter(F.col("changed").isNotNull()).select("log_id", "changed", "original")
+    put_back = {c: F.when(F.col("changed") == c, F.col("original")).otherwise(F.col(c)) for c in ("status", "ip_address")}
+    return logins.join(found, "log_id", "left").withColumns(put_back).select(*logins.columns)
+
+
 def dedupe_logins(logins: DataFrame) -> DataFrame:
     """Stored logins, one row per log_id."""
     return logins_once(logins)

@@ -175,3 +175,15 @@ def replay_detection_batches(store: TableStore, feed: DataFrame) -> DataFrame:
         if not store.finished(name):
             run_batch(store, name, feed.filter(F.to_date("ingest_time") == F.lit(name).cast("date")))
     return store.read("cascade_alerts").select(*CASCADE_COLUMNS)
+
+
+def backfill_alerts(store: TableStore, batch: str = "backfill") -> None:
+    """Append the missed brute-force alerts of the stored logins to alerts,
+    numbered by (created_at, log_id), then the addresses that qualify with them
+    to the blacklist.  Stored rows stay as they are; a second backfill adds none."""
+    logins, alerts = store.read("logins"), store.read("alerts", exclude=batch)
+    missed = detect.missed_alerts(logins, alerts)
+    store.write("alerts", batch, number_alerts(missed, alerts, store.max_id("alerts", exclude=batch)))
+    listed = detect.auto_blacklist(store.read("alerts"), logins)
+    blacklist = store.read("ip_blacklist", exclude=batch)
+    store.write("ip_blacklist", batch, blacklist_additions(blacklist, listed, store.max_id("ip_blacklist", exclude=batch)))

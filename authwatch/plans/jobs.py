@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from authwatch.operators import attacks, blacklist, detect, heavy_hitters, ingest, integrity, maintenance, migrate, reports
+from authwatch.operators import attacks, blacklist, blocking, detect, heavy_hitters, ingest, integrity, maintenance, migrate, reports, warning
 from authwatch.operators.shared import logins_once
 from authwatch.plans import cascade
 from authwatch.plans.store import TableStore
@@ -24,6 +24,8 @@ from authwatch.sources.tables import load, read_table, stream_path, table_path
 from authwatch.streaming import jobs as streams
 
 SCAN_CLOCK = datetime(2026, 3, 1, 0, 0, 0)
+# Risks are learned from the logins before this time and given for those after it.
+WARNING_SPLIT = datetime(2026, 2, 22, 0, 0, 0)
 
 
 def bruteforce_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +85,25 @@ def attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return attacks.attack_incidents(load(spark, data_dir, "logins"))
 
 
+def replay_with_blocking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What blocking each address once it is listed would have stopped."""
+    return blocking.replay_with_blocking(load(spark, data_dir, "logins"))
+
+
+def early_warning(spark: SparkSession, data_dir: str, split: datetime = WARNING_SPLIT) -> DataFrame:
+    """For each failure from ``split`` on, how likely an alert soon follows,
+    learned from the logins before."""
+    return warning.early_warning(load(spark, data_dir, "logins"), split)
+
+
+def backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the brute-force alerts that the history should have raised but
+    did not, and list the addresses that then qualify; return the new alerts."""
+    store = _store(spark, data_dir, "backfill")
+    cascade.backfill_alerts(store)
+    return store.read_written("alerts")
+
+
 # --- integrity ------------------------------------------------------------
 
 
@@ -101,6 +122,16 @@ def tampered_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.tampered_logins(load(spark, data_dir, "logins"))
 
 
+def restore_tampered_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the logins with tampered values put back; return what was
+    changed in each tampered login."""
+    logins = load(spark, data_dir, "logins")
+    originals = settle(integrity.original_values(logins), "original-values")
+    store = TableStore(spark, fresh_dir(spark, "restored"))
+    store.write("logins", "restored", integrity.restore_logins(logins, originals))
+    return originals
+
+
 def validate_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column rules of the stored logins."""
     return integrity.validate_logins(load(spark, data_dir, "logins"))
