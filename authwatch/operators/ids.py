@@ -1,70 +1,39 @@
 """Dense, ordered ids computed in parallel.
 
-A global ``row_number`` runs in one task and ``monotonically_increasing_id``
-depends on partitioning.  Instead rows are counted per group of equal order
-values (split further by a hash of the row, so a burst of equal times is
-spread over ``tie_buckets`` groups); a running total over those counts, split
-by slices of the first order column, gives each group its first id; rows are
-numbered inside their group.  Ids are ``start + 1 .. start + N``, strictly
-following the order columns; rows with equal order values get consecutive
-ids.
+A global ``row_number`` runs in one task.  Instead the rows are sorted over many
+tasks by ranges of the order columns and written with their position in their
+range; the row counts of the ranges before give each range its first id.  Equal
+order values are told apart by a hash of the row, so a bulk load at one time is
+spread over tasks too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from authwatch.functions import minute_slice
-from authwatch.operators.shared import running_totals
 from authwatch.workspace import settle
 
-# Most tasks that rows of one order value, such as a bulk load, are spread over.
-TIE_BUCKETS = 4096
 
-
-def _slice_of(df: DataFrame, col: str) -> Column:
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (TimestampNTZType, TimestampType, DateType)):
-        return F.coalesce(minute_slice(col, 1), F.lit(-1).cast("long"))
-    return F.coalesce(F.floor(F.col(col) / F.lit(1 << 20)).cast("long"), F.lit(-1).cast("long"))
-
-
-def assign_ids(
-    df: DataFrame,
-    id_col: str,
-    order_cols: Sequence[str],
-    start: int = 0,
-    tie_buckets: int = TIE_BUCKETS,
-) -> DataFrame:
+def assign_ids(df: DataFrame, id_col: str, order_cols: Sequence[str], start: int = 0) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start + 1 .. start + N`` in the
-    order of ``order_cols`` (NULLs first).
+    order of ``order_cols`` (NULLs first); rows equal there get consecutive ids.
 
-    The input is read by two branches (group counts and numbering), so it is
-    written first: whatever produced it runs once, and the numbering
-    never depends on recomputing it."""
+    The input is read twice, to find the ranges and to sort, so it is written
+    first.  The sorted rows are written as well: a position never depends on
+    working them out again after an executor is lost."""
     df = settle(df, "rows-to-number")
-    cols = df.columns
-    order_cols = list(order_cols)
-    keyed = df.withColumn("_tb", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(tie_buckets)))
-    group = [*order_cols, "_tb"]
-    counts = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.withColumn("_slice", _slice_of(df, order_cols[0]))
-    cum = running_totals(
-        counts,
-        keys=[],
-        order=[F.col(c).asc_nulls_first() for c in group],
-        slice_col="_slice",
-        totals={"_cum": F.col("_n")},
-    )
-    firsts = cum.select(*[F.col(c).alias(f"_k_{c}") for c in group], (F.col("_cum") - F.col("_n")).alias("_base"))
-    cond = [keyed[c].eqNullSafe(firsts[f"_k_{c}"]) for c in group]
-    joined = keyed.join(firsts, cond, "inner")
-    rn = F.row_number().over(Window.partitionBy(*group).orderBy(*cols))
-    return joined.select(*cols, (F.lit(start) + F.col("_base") + rn).cast("long").alias(id_col))
+    order = [*[F.col(c).asc_nulls_first() for c in order_cols], F.xxhash64(*df.columns).asc()]
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id that Spark gives here holds the task in its upper bits and the row's place there in the lower 33.
+    placed = ranges.withColumn("_place", F.monotonically_increasing_id())
+    placed = settle(placed.withColumns({"_range": F.shiftright("_place", 33), "_place": F.col("_place").bitwiseAND((1 << 33) - 1)}), "sorted-rows")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("_range").agg(F.count("*").alias("_n"))
+    firsts = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return placed.join(firsts, "_range").select(*df.columns, (F.lit(start + 1) + F.col("_before") + F.col("_place")).cast("long").alias(id_col))
 
 
 def max_id(df: DataFrame, col: str) -> int:

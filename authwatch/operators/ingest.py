@@ -26,7 +26,7 @@ LOGIN_COLUMNS = [f.name for f in LOGINS.fields]
 ALERT_COLUMNS = ["alert_id", "log_id", "alert_type", "severity", "description", "created_at"]
 
 
-def _classified(feed: DataFrame, users: DataFrame, deduplicate: bool = True) -> DataFrame:
+def judge_feed(feed: DataFrame, users: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct feed rows with normalised values and their refusal codes.
 
     Pass ``deduplicate=False`` when exact repeats are already removed, so a
@@ -61,17 +61,27 @@ def _classified(feed: DataFrame, users: DataFrame, deduplicate: bool = True) ->
     )
 
 
+def refused_rows(judged: DataFrame) -> DataFrame:
+    """The rows of ``judge_feed`` that break a rule, as received, with ``reasons``."""
+    return judged.filter(F.size("reasons") > 0).select(*FEED_COLUMNS, "reasons")
+
+
 def quarantine_login_feed(feed: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct feed rows that ingest refuses: the five columns as received
     and ``reasons``, the ascending codes of the broken rules."""
-    return _classified(feed, users).filter(F.size("reasons") > 0).select(*FEED_COLUMNS, "reasons")
+    return refused_rows(judge_feed(feed, users))
 
 
 def normalised_feed(feed: DataFrame, users: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Accepted feed rows with normalised values, rounded times,
-    ``processed = 0`` and digests, without ids yet (see ``_classified`` for
+    ``processed = 0`` and digests, without ids yet (see ``judge_feed`` for
     ``deduplicate``)."""
-    ok = _classified(feed, users, deduplicate).filter(F.size("reasons") == 0)
+    return accepted_rows(judge_feed(feed, users, deduplicate))
+
+
+def accepted_rows(judged: DataFrame) -> DataFrame:
+    """The rows of ``judge_feed`` that keep all rules, as ``normalised_feed`` gives them."""
+    ok = judged.filter(F.size("reasons") == 0)
     rounded = ok.select(
         "user_id",
         whole_second("event_time").alias("event_time"),
@@ -99,7 +109,11 @@ def ingest_login_feed(
     after the largest stored log_id).
     """
     start = max_id(logins, "log_id") if first_id is None else first_id - 1
-    rows = normalised_feed(feed, users)
+    return number_logins(normalised_feed(feed, users), start)
+
+
+def number_logins(rows: DataFrame, start: int) -> DataFrame:
+    """Accepted feed rows as logins, with ids after ``start`` in ingest order."""
     return assign_ids(rows, "log_id", ["ingest_time"], start).select(*LOGIN_COLUMNS)
 
 

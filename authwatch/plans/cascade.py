@@ -25,7 +25,7 @@ from authwatch.functions import clock, interval, lower_ip, ntz_literal
 from authwatch.operators import detect
 from authwatch.operators.blacklist import blacklist_additions
 from authwatch.operators.ids import assign_ids, max_id
-from authwatch.operators.ingest import ingest_login_feed, quarantine_login_feed
+from authwatch.operators.ingest import accepted_rows, judge_feed, number_logins, refused_rows
 from authwatch.operators.shared import recent_counts
 from authwatch.plans.store import TableStore
 from authwatch.schemas import BRUTE_FORCE_TYPE, CASCADE_ALERTS, IP_BLACKLIST
@@ -127,6 +127,14 @@ def number_alerts(raised: DataFrame, alerts: DataFrame, start: int | None = None
     return assign_ids(raised, "alert_id", ["created_at", "log_id"], start)
 
 
+def store_feed(store: TableStore, batch: str, feed: DataFrame) -> None:
+    """Check the feed once, append its accepted rows to logins under new ids
+    and set the refused ones aside in the quarantine."""
+    judged = settle(judge_feed(feed, store.read("users")), "judged-feed")
+    store.write("logins", batch, number_logins(accepted_rows(judged), store.max_id("logins", exclude=batch)))
+    store.write("quarantine", batch, refused_rows(judged))
+
+
 def run_batch(
     store: TableStore, batch: str, feed: DataFrame, alerting: bool = True, listing: bool = True
 ) -> DataFrame:
@@ -139,11 +147,8 @@ def run_batch(
     earlier output.  Returns the batch's alerts (empty without alerting)."""
     logins = store.read("logins", exclude=batch)
     alerts = store.read("alerts", exclude=batch)
-    users = store.read("users")
 
-    first_log_id = store.max_id("logins", exclude=batch) + 1
-    store.write("logins", batch, ingest_login_feed(feed, logins, users, first_log_id))
-    store.write("quarantine", batch, quarantine_login_feed(feed, users))
+    store_feed(store, batch, feed)
     accepted = store.read_batch("logins", batch)
     if not alerting:
         store.finish(batch)

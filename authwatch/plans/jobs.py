@@ -315,9 +315,7 @@ def ingest_login_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the accepted feed rows to logins and quarantine the rest;
     return the appended rows."""
     store = _store(spark, data_dir, "ingest")
-    feed, users = load(spark, data_dir, "login_feed"), load(spark, data_dir, "users")
-    store.write("logins", "feed", ingest.ingest_login_feed(feed, store.read("logins"), users))
-    store.write("quarantine", "feed", ingest.quarantine_login_feed(feed, users))
+    cascade.store_feed(store, "feed", load(spark, data_dir, "login_feed"))
     return store.read_batch("logins", "feed")
 
 

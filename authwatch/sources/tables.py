@@ -88,5 +88,12 @@ def read_table(
 
 
 def load(spark: SparkSession, root: str, name: str, check: bool = False) -> DataFrame:
-    """Read table ``name`` from a data folder holding ``<name>.parquet``."""
-    return read_table(spark, name, table_path(root, name), check=check)
+    """Read table ``name`` from a data folder holding ``<name>.parquet``.
+
+    A table without a declared column fails, as it would read as NULL and change
+    results unseen.  One file is checked for that, with ``check`` every file."""
+    path = table_path(root, name)
+    problems = [] if check else _problems(spark.read.parquet(path).schema, TABLES[name])
+    if problems:
+        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    return read_table(spark, name, path, check=check)

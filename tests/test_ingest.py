@@ -109,3 +109,9 @@ def test_refused_signups_cover_the_rest(spark, sf001):
     refused = {r.signup_id for r in ingest.refused_signups(users, signups).collect()}
     assert not accepted & refused
     assert accepted | refused == {r.signup_id for r in signups.collect()}
+
+
+def test_ids_of_one_busy_time_have_no_gaps(spark):
+    df = spark.range(50_000).select("id", F.lit(dt.datetime(2026, 3, 1)).alias("t"))
+    got = ids.assign_ids(df, "n", ["t"], 10).select("n").collect()
+    assert sorted(r.n for r in got) == list(range(11, 50_011))

@@ -89,3 +89,10 @@ def test_file_missing_a_column_fails_instead_of_yielding_nulls(spark):
     with pytest.raises(SchemaMismatch) as err:
         read_table(spark, "login_feed", os.path.join(folder, "login_feed"))
     assert "missing" in str(err.value) and "part-" in str(err.value)
+
+
+def test_jobs_refuse_a_table_without_a_declared_column(spark):
+    folder = tempfile.mkdtemp(prefix="short-")
+    spark.createDataFrame([], LOGINS).drop("ingest_time").write.parquet(os.path.join(folder, "logins.parquet"))
+    with pytest.raises(SchemaMismatch, match="ingest_time"):
+        load(spark, folder, "logins")
