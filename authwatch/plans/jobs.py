@@ -468,12 +468,13 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     the removed rows and the refused deletes; return the removed rows."""
     requests, users, logins, alerts = _maintenance_inputs(spark, data_dir)
     store = TableStore(spark, fresh_dir(spark, "deletes"))
-    removed = settle(maintenance.cascade_delete(requests, users, logins, alerts), "removed-rows")
+    asked = settle(maintenance.user_deletes(requests, users, logins), "user-deletes")
+    removed = settle(maintenance.cascade_delete(requests, users, logins, alerts, asked), "removed-rows")
     kept_users, kept_logins, kept_alerts = maintenance.apply_deletes(removed, users, logins, alerts)
     store.write("users", "deletes", kept_users)
     store.write("logins", "deletes", kept_logins)
     store.write("alerts", "deletes", kept_alerts)
-    store.write("refused_deletes", "deletes", maintenance.refused_user_deletes(requests, users, logins))
+    store.write("refused_deletes", "deletes", asked.filter(F.col("remaining_logins") > 0))
     return removed
 
 
