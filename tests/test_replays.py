@@ -48,6 +48,17 @@ def test_blocking_matches_a_row_by_row_replay(spark, seed):
     assert sorted(map(tuple, got)) == model_blocking(rows)
 
 
+def test_later_runs_read_only_what_an_open_address_depends_on(spark, monkeypatch):
+    contested = [(*r[:3], f"2001:DB8::{r[0] % 11}", *r[4:]) for r in random_logins(1)]
+    # Made-up failures of the next month, from addresses that are never listed.
+    later = [(10_000 + n, 100 + n % 40, T0 + dt.timedelta(days=30, minutes=n), f"192.0.2.{n % 250}", "failure", 0, None, None) for n in range(2000)]
+    read, count = [], blocking.failure_hits
+    monkeypatch.setattr(blocking, "failure_hits", lambda rows, *rest: read.append(rows.count()) or count(rows, *rest))
+    got = blocking.replay_with_blocking(spark.createDataFrame(contested + later, LOGINS)).collect()
+    assert sorted(map(tuple, got)) == model_blocking(contested + later)
+    assert len(read) > 2 and read[0] >= len(later) and max(read[1:]) <= len(contested)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_blocking_matches_on_sample_tables(spark, data_root, folder):
     data = f"{data_root}/{folder}"
