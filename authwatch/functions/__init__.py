@@ -2,6 +2,7 @@
 functions, so they stay inside whole-stage code generation."""
 
 from authwatch.functions.expressions import (
+    around_address,
     clock,
     failure_flag,
     half_up_ratio,

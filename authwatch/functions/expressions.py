@@ -48,6 +48,14 @@ def whole_second(ts: Column | str) -> Column:
     )
 
 
+def around_address(
+    user_id: Column | str = "user_id", event_time: Column | str = "event_time", status: Column | str = "status"
+) -> tuple[Column, Column]:
+    """What ``log_digest`` hashes before and after the address."""
+    before = F.concat(_col(user_id).cast("string"), F.lit("|"))
+    return before, F.concat(F.lit("|"), ts_text(_col(event_time)), F.lit("|"), _col(status))
+
+
 def log_digest(
     user_id: Column | str = "user_id",
     ip_address: Column | str = "ip_address",
@@ -58,16 +66,8 @@ def log_digest(
 
     The time is written ``yyyy-MM-dd HH:mm:ss``.  Any NULL part gives NULL.
     """
-    text = F.concat(
-        _col(user_id).cast("string"),
-        F.lit("|"),
-        _col(ip_address),
-        F.lit("|"),
-        ts_text(_col(event_time)),
-        F.lit("|"),
-        _col(status),
-    )
-    return F.sha2(text, 256)
+    before, after = around_address(user_id, event_time, status)
+    return F.sha2(F.concat(before, _col(ip_address), after), 256)
 
 
 def clock(ingest_time: str = "ingest_time", event_time: str = "event_time") -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authwatch.functions import log_digest, lower_ip, strip_space
+from authwatch.functions import around_address, log_digest, lower_ip, strip_space
 from authwatch.operators.shared import logins_once
 from authwatch.schemas import INT64_MAX, UINT32_MAX
 from authwatch.workspace import settle
@@ -26,6 +26,10 @@ from authwatch.workspace import settle
 # counts).
 NAME_COLLATION = "UNICODE_CI_AI"
 
+# Parts of a user's addresses, by use, after which the search for a changed
+# address stops to leave out the logins that are settled.
+MOST_USED = (0.05, 0.2, 0.5)
+
 
 def name_key(col: str = "username") -> Column:
     """Username under the case- and accent-insensitive collation."""
@@ -60,7 +64,19 @@ def tampered_logins(logins: DataFrame) -> DataFrame:
     )
 
 
-def original_values(logins: DataFrame, addresses_per_share: int = 4096) -> DataFrame:
+def _fitting_addresses(unexplained: DataFrame, addresses: DataFrame, per_share: int) -> DataFrame:
+    """``log_id, _ip``: the address of its user that gives a login's digest."""
+    shares = addresses.groupBy("user_id").agg(F.ceil(F.count("*") / per_share).alias("_shares"))
+    tries = unexplained.join(shares, "user_id").withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    held = addresses.join(shares, "user_id").select("user_id", "_ip", F.pmod(F.xxhash64("_ip"), "_shares").alias("_share"))
+    fits = F.sha2(F.concat("_before", "_ip", "_after"), 256) == F.col("log_hash")
+    # Few bytes make many tries: with a fixed number of partitions Spark does not put the small ones together.
+    tasks = int(addresses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = (tasks, "user_id", "_share")
+    return tries.repartition(*by).join(held.repartition(*by), ["user_id", "_share"]).filter(fits).select("log_id", "_ip")
+
+
+def original_values(logins: DataFrame, addresses_per_share: int = 2048) -> DataFrame:
     """What was changed in each tampered login: ``log_id, changed, original``.
 
     One changed value is looked for: ``status``, or an ``ip_address`` that
@@ -68,22 +84,33 @@ def original_values(logins: DataFrame, addresses_per_share: int = 4096) -> DataF
     equals the stored one; both columns are NULL where there is none.
 
     A digest cannot be searched backwards, so each address of the user has to be
-    tried.  Only logins that no status explains take part, and a user's
-    addresses are cut into shares, so that a user with many is spread over tasks.
+    tried.  Only logins that no status explains take part.  Addresses that the
+    user has used most are tried first, and a login whose address is found leaves
+    the search.  A user's addresses are cut into shares, so that a user with many
+    is spread over tasks.
     """
     statuses = [F.when(log_digest(status=F.lit(s)) == F.col("log_hash"), F.lit(s)) for s in ("success", "failure")]
     tampered = settle(tampered_logins(logins).withColumn("_status", F.coalesce(*statuses)), "tampered-logins")
-    unexplained = tampered.filter(F.col("_status").isNull()).select("log_id", "user_id", "event_time", "status", "log_hash")
-    addresses = settle(
+    before, after = around_address()
+    # The text around the address is written once per login, not once per try.
+    unexplained = settle(
+        tampered.filter(F.col("_status").isNull()).select("log_id", "user_id", before.alias("_before"), after.alias("_after"), "log_hash"),
+        "unexplained-logins",
+    )
+    uses = settle(
         logins.join(unexplained.select("user_id").dropDuplicates(), "user_id", "left_semi")
-        .select("user_id", F.col("ip_address").alias("_ip")).dropDuplicates(),
+        .groupBy("user_id", F.col("ip_address").alias("_ip")).agg(F.count("*").alias("_uses")),
         "user-addresses",
     )
-    shares = addresses.groupBy("user_id").agg(F.ceil(F.count("*") / addresses_per_share).alias("_shares"))
-    tries = unexplained.join(shares, "user_id").withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-    held = addresses.join(shares, "user_id").select("user_id", "_ip", F.pmod(F.xxhash64("_ip"), "_shares").alias("_share"))
-    fitting = tries.join(held, ["user_id", "_share"]).filter(log_digest(ip_address="_ip") == F.col("log_hash"))
-    return tampered.join(fitting.select("log_id", "_ip"), "log_id", "left").select(
+    limits = uses.groupBy("user_id").agg(F.percentile_approx("_uses", [1 - part for part in MOST_USED]).alias("_limits"))
+    turn = F.size(F.filter("_limits", lambda limit: F.col("_uses") < limit))
+    addresses = settle(uses.join(limits, "user_id").select("user_id", "_ip", turn.alias("_turn")), "address-turns")
+    fitting = unexplained.select("log_id", F.col("log_hash").alias("_ip")).limit(0)
+    for n in range(len(MOST_USED) + 1):
+        left = unexplained.join(fitting, "log_id", "left_anti")
+        found = _fitting_addresses(left, addresses.filter(F.col("_turn") == n), addresses_per_share)
+        fitting = fitting.unionByName(settle(found, "fitting-addresses"))
+    return tampered.join(fitting, "log_id", "left").select(
         "log_id",
         F.when(F.col("_status").isNotNull(), F.lit("status")).when(F.col("_ip").isNotNull(), F.lit("ip_address")).alias("changed"),
         F.coalesce("_status", "_ip").alias("original"),

@@ -112,6 +112,25 @@ def test_tampered_values_are_found_and_put_back(spark):
     assert sorted(map(str, map(tuple, restored.collect()))) == sorted(map(str, expected))
 
 
+def test_search_for_an_address_is_spread_and_leaves_out_what_is_found(spark, monkeypatch):
+    # Made-up logins of one user: address n is used n times, and one login from each was edited after hashing.
+    held = [(100 * n + k, 1, T0, f"192.0.2.{n}", "success", 0, None, T0) for n in range(1, 41) for k in range(n)]
+    edited = [(n, 1, T0, "203.0.113.7", "failure", 0, digest(1, f"192.0.2.{n}", T0, "failure"), T0) for n in range(1, 41)]
+    turns, search = [], integrity._fitting_addresses
+
+    def watched(left, addresses, per_share):
+        found = search(left, addresses, per_share)
+        turns.append((left.count(), found.select(F.spark_partition_id()).distinct().count()))
+        return found
+
+    monkeypatch.setattr(integrity, "_fitting_addresses", watched)
+    got = integrity.original_values(spark.createDataFrame(held + edited, LOGINS), addresses_per_share=2).collect()
+    assert sorted(map(tuple, got)) == [(n, "ip_address", f"192.0.2.{n}") for n in range(1, 41)]
+    left = [logins for logins, _ in turns]
+    assert left[0] == 40 and left == sorted(set(left), reverse=True)
+    assert turns[-1][1] > 1
+
+
 def test_restoring_twice_changes_nothing_more(spark, sf001):
     logins = load(spark, sf001, "logins")
     originals = integrity.original_values(logins)
